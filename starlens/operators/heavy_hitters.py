@@ -1,0 +1,55 @@
+"""Frequent values in bounded memory (Misra-Gries summaries).
+
+Each task keeps at most k counters: after adding a batch's counts, the
+(k+1)-th largest count is subtracted from all counters and those left at
+zero or below are dropped. Summaries of different tasks merge by adding
+counters and keeping the k largest. Every value occurring more than
+N / (k + 1) times survives as a candidate; a second, exact pass counts the k
+candidates only (a semi-join against at most k keys).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _summarize(col: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for pdf in batches:
+            counters = counters.add(pdf[col].value_counts(), fill_value=0)
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({col: counters.index.astype("int64"), "c": counters.to_numpy().astype("int64")})
+
+    return run
+
+
+def heavy_hitter_candidates(df: DataFrame, col: str, k: int = 200) -> DataFrame:
+    """At most k values of a BIGINT column that include every value with a
+    frequency above N / (k + 1), each with an underestimated count ``c``."""
+    schema = StructType([StructField(col, LongType()), StructField("c", LongType())])
+    summaries = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(_summarize(col, k), schema)
+    return summaries.groupBy(col).agg(F.sum("c").alias("c")).orderBy(F.desc("c"), F.asc(col)).limit(k)
+
+
+def frequent_values(df: DataFrame, col: str, min_share: float, k: int = 200) -> DataFrame:
+    """Values of ``col`` whose exact count is at least ``min_share`` of the
+    non-null rows, with that count ``n``. Requires min_share > 1 / (k + 1)."""
+    if min_share <= 1.0 / (k + 1):
+        raise ValueError("min_share must exceed 1 / (k + 1)")
+    present = df.select(col).filter(F.col(col).isNotNull())
+    total = present.count()
+    cands = heavy_hitter_candidates(present, col, k).select(col)
+    # the candidate list has at most k keys, so broadcasting it is bounded
+    exact = present.join(F.broadcast(cands), col, "left_semi").groupBy(col).agg(F.count("*").alias("n"))
+    least = math.ceil(Decimal(str(min_share)) * total)
+    return exact.filter(F.col("n") >= F.lit(least))

@@ -36,3 +36,28 @@ def top_k(df: DataFrame, k: int, score: str, key: str, digits: int = 9) -> DataF
     top = df.orderBy(*order).limit(k)
     # the window sees only the k rows that the distributed top-k kept
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def global_positions(df: DataFrame, order: list, stage, name: str = "positions") -> DataFrame:
+    """``df`` with ``pos`` = 1, 2, ... in a total ``order``, computed without
+    gathering the table in one task.
+
+    Rows are range-partitioned by the order and sorted within partitions;
+    ``monotonically_increasing_id`` then holds (partition, index). The table
+    is written once (``stage``) so both uses see the same ids, and per
+    partition row counts give each partition's offset.
+    """
+    sorted_ = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = stage(sorted_.withColumn("_mid", F.monotonically_increasing_id()), name)
+    part = F.shiftright("_mid", 33)
+    counts = tagged.groupBy(part.alias("_p")).agg(F.count("*").alias("_c"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition, so the offset table is bounded by the partition count
+    offsets = counts.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        tagged.withColumn("_p", part)
+        .join(F.broadcast(offsets), "_p")
+        .withColumn("pos", (F.col("_off") + local + 1).cast("bigint"))
+        .drop("_p", "_off", "_mid")
+    )

@@ -81,21 +81,27 @@ def _row(errs: DataFrame, step: int, eval_set: str, model: str, lam: float | Non
     )
 
 
-def leaderboard(splits: Splits, ws: Workspace, grid=GRID) -> DataFrame:
-    """The six labelled error rows, in order.
+def study_errors(splits: Splits, movie_lambdas=(0.0, FIXED_LAMBDA), grid=GRID) -> DataFrame:
+    """Errors of all models the study compares, tagged with eval_set.
 
-    All test errors (mean, movie at 0 and 3, movie + user on the grid) come
-    from one aggregate over test, and the validation curve from one over
-    validation. The few error rows are written once and the six rows read
-    from them.
+    All test errors (mean, movie, movie + user on the grid) come from one
+    aggregate over test, and the validation curve from one over validation.
     """
     on_test = grid_errors(splits.train, splits.test, mean=True,
-                          movie_lambdas=[0.0, FIXED_LAMBDA], movie_user_lambdas=grid)
+                          movie_lambdas=list(movie_lambdas), movie_user_lambdas=grid)
     on_validation = grid_errors(splits.dev, splits.validation, movie_user_lambdas=grid)
-    errs = ws.stage(
-        on_test.withColumn("eval_set", F.lit("test")).unionByName(
-            on_validation.withColumn("eval_set", F.lit("validation"))),
-        "errors")
+    return on_test.withColumn("eval_set", F.lit("test")).unionByName(
+        on_validation.withColumn("eval_set", F.lit("validation")))
+
+
+def leaderboard(splits: Splits, ws: Workspace, grid=GRID) -> DataFrame:
+    """The six labelled error rows, in order. The few error rows are written
+    once and the six rows read from them."""
+    return leaderboard_rows(ws.stage(study_errors(splits, grid=grid), "errors"))
+
+
+def leaderboard_rows(errs: DataFrame) -> DataFrame:
+    """The six leaderboard rows from the study's error table."""
     rows = [
         _row(errs, 1, "test", "mean", None),
         _row(errs, 2, "test", "movie", 0.0),

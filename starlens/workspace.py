@@ -90,5 +90,12 @@ class Workspace:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def table(self, name: str, build) -> DataFrame:
+        """Like ``stage``, but ``build()`` (which may run Spark jobs of its own)
+        is only called when the table is not already complete on resume."""
+        if self.resume and self.exists(name):
+            return self.read(name)
+        return self.stage(build(), name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
