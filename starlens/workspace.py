@@ -99,3 +99,28 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers N of the complete ``<root>/v=N`` folders, ascending."""
+    hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("v=") and name[2:].lstrip("-").isdigit():
+            if _is_complete(spark, f"{root}/{name}"):
+                out.append(int(name[2:]))
+    return sorted(out)
