@@ -15,7 +15,7 @@ ranked. All other rows are decided by comparing their bucket with the cut.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,14 +120,19 @@ def label_holdout(
     value: str = "rating",
     user: str = "user_id",
     item: str = "movie_id",
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """``stratified_holdout`` plus ``user_seen`` and ``movie_seen``.
 
     For a held row they tell whether its user and its movie occur among the
     unheld rows; the check runs once, before any row could be returned.
-    Unheld rows are seen by definition.
+    Unheld rows are seen by definition. The labels feed three branches (the
+    rows, the unheld users, the unheld movies); ``stage(df, name)``, when
+    given, writes them once so the hash ranking is not computed three times.
     """
     labelled = stratified_holdout(df, p, seed, keys, value)
+    if stage is not None:
+        labelled = stage(labelled, f"holdout_labels_{seed}")
     rest = labelled.filter(~F.col("held"))
     users = rest.select(user).distinct().withColumn("user_seen", F.lit(True))
     items = rest.select(item).distinct().withColumn("movie_seen", F.lit(True))
