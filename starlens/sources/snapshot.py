@@ -53,8 +53,9 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count each kind of problem in a rating snapshot; one row per issue.
 
     Row-level issues come from one scan. Repeats come from the counts of
-    identical rows and of (user_id, movie_id) pairs; unknown movies from an
-    anti-join with the parsed catalogue (broadcast when AQE finds it small).
+    identical rows and of (user_id, movie_id) pairs, both over one shuffle;
+    unknown movies from an anti-join with the parsed catalogue (broadcast
+    when adaptive execution finds it small).
     """
     r = ratings.select(*RATING_COLUMNS)
 
@@ -74,17 +75,21 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         ).alias("r")
     ).select("r.issue", "r.n")
 
-    def surplus(keys, rows, issue):
-        # rows minus distinct keys; groupBy treats NULLs as equal, as the issue asks
-        return rows.groupBy(*keys).count().agg(
-            F.lit(issue).alias("issue"),
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("n"),
-        )
-
-    repeated_row = surplus(RATING_COLUMNS, r, "repeated_row")
-    rated = r.filter(F.col("movie_id").isNotNull())
-    repeated_pair = surplus(["user_id", "movie_id"], rated, "repeated_pair")
-    unknown = rated.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
-        F.lit("unknown_movie").alias("issue"), F.count("*").cast("bigint").alias("n")
-    )
+    # One shuffle by (user_id, movie_id) serves both repeat counts: it also
+    # clusters the four-column groups, and the second count reads the first's
+    # result without moving rows again. groupBy treats NULLs as equal.
+    per_row = r.repartition("user_id", "movie_id").groupBy(*RATING_COLUMNS).agg(F.count("*").alias("c"))
+    repeated_row = per_row.agg(
+        F.lit("repeated_row").alias("issue"),
+        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n"))
+    # the NULL-movie condition sits inside the sum, so that no filter is
+    # pushed below the shuffle and both counts share the same exchange
+    per_pair = per_row.groupBy("user_id", "movie_id").agg(F.sum("c").alias("c"))
+    repeated_pair = per_pair.agg(
+        F.lit("repeated_pair").alias("issue"),
+        F.coalesce(F.sum(F.when(F.col("movie_id").isNotNull(), F.col("c") - 1)), F.lit(0))
+        .cast("bigint").alias("n"))
+    unknown = r.filter(F.col("movie_id").isNotNull()).join(
+        movies.select("movie_id"), "movie_id", "left_anti").agg(
+        F.lit("unknown_movie").alias("issue"), F.count("*").cast("bigint").alias("n"))
     return row_issues.unionByName(repeated_row).unionByName(repeated_pair).unionByName(unknown)

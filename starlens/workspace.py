@@ -85,9 +85,18 @@ class Workspace:
         return _is_complete(self.spark, self.path(name))
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it read back.
+
+        A name is written once per run: writing it again could overwrite
+        files that ``df`` itself is reading. On resume a complete table is
+        reused as it is.
+        """
         path = self.path(name)
-        if not (self.resume and self.exists(name)):
-            df.write.mode("overwrite").parquet(path)
+        if self.exists(name):
+            if self.resume:
+                return self.spark.read.parquet(path)
+            raise ValueError(f"table {name!r} is already written in {self.root}")
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def table(self, name: str, build) -> DataFrame:
