@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.functions.columns import bin_index
+from starlens.plans.model import fit_baseline
 from starlens.plans.splits import Splits, study_splits
 from starlens.plans.tuning import GRID, best_lambda as _best, grid_errors, lambda_curve, mark_best
 from starlens.workspace import Workspace
@@ -134,3 +136,47 @@ def effects_gain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         _row(errs, 3, "test", "movie_user", 0.0),
     ]
     return rows[0].unionByName(rows[1]).unionByName(rows[2]).orderBy("step")
+
+
+def error_by_user_activity(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Test error of the mean, movie and movie + user models (lambda 0) per
+    band of user activity: bands are equal-width in log10 of the user's
+    number of train ratings. Shows for which users the user effect pays off.
+
+    One row per (band, model): band, lo_ratings and hi_ratings (the band's
+    edges in ratings), model, n (test rows) and rmse.
+    """
+    ws = Workspace(spark)
+    s = study_splits(spark, tables_dir, ws)
+    train, test = s.train, s.test
+    activity = train.groupBy("user_id").agg(F.count("*").alias("n_u"))
+    bounds = activity.agg(F.min(F.log10("n_u")).alias("lo"), F.max(F.log10("n_u")).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = (hi - lo) / bins
+    banded = test.join(activity, "user_id").withColumn(
+        "band", bin_index(F.log10("n_u"), F.lit(lo), F.lit(hi), bins))
+    # the plain movie model's b_i is the movie + user model's, so one fit
+    # gives all three predictions
+    model = fit_baseline(train, ("movie", "user"), 0.0)
+    mu = F.lit(model.mu).cast("double")
+    scored = (
+        banded.select("user_id", "movie_id", "rating", "band")
+        .join(model.movies.select("movie_id", "b_i"), "movie_id", "left")
+        .join(model.users.select("user_id", "b_u"), "user_id", "left")
+    )
+    rows = [
+        F.struct(F.lit("mean").alias("model"), mu.alias("pred")),
+        F.struct(F.lit("movie").alias("model"), (mu + F.col("b_i")).alias("pred")),
+        F.struct(F.lit("movie_user").alias("model"), (mu + F.col("b_i") + F.col("b_u")).alias("pred")),
+    ]
+    long = scored.select("band", "rating", F.explode(F.array(*rows)).alias("m")).select(
+        "band", "rating", "m.model", "m.pred")
+    return long.groupBy("band", "model").agg(
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("pred"), 2))).alias("rmse"),
+    ).select(
+        "band",
+        F.pow(F.lit(10.0), F.lit(lo) + F.col("band") * F.lit(width)).alias("lo_ratings"),
+        F.pow(F.lit(10.0), F.lit(lo) + (F.col("band") + 1) * F.lit(width)).alias("hi_ratings"),
+        "model", "n", "rmse",
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import decimal_text, half_star, whole_number
+from starlens.functions.columns import decimal_text, half_star, strip_ws, whole_number
 
 DELIVERY_COLUMNS = [
     "line_id",
@@ -73,3 +73,34 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
         decimal_text(F.get(parts, 2)).alias("rating"),
         whole_number(F.get(parts, 3)).alias("rated_at"),
     )
+
+
+
+REJECTION_REASONS = [
+    "empty_line",
+    "field_count",
+    "user_id",
+    "movie_id",
+    "stars_format",
+    "stars_off_scale",
+    "rated_at",
+]
+
+
+def rejection_reasons(lines: DataFrame) -> DataFrame:
+    """Rejected delivery lines ``(line_id, file_name, reason)`` with the first
+    check each fails: empty_line, field_count (not four '::' fields),
+    user_id, movie_id, stars_format (not digits with an optional decimal
+    part), stars_off_scale (a number off the half-star scale) or rated_at."""
+    f = _fields(lines)
+    stars_text = strip_ws(F.get(F.split(F.col("line"), "::", -1), 2))
+    reason = (
+        F.when(strip_ws("line") == "", "empty_line")
+        .when(F.col("_n") != 4, "field_count")
+        .when(F.col("user_id").isNull(), "user_id")
+        .when(F.col("movie_id").isNull(), "movie_id")
+        .when(~stars_text.rlike(r"^[0-9]+(\.[0-9]+)?$"), "stars_format")
+        .when(~F.coalesce(half_star("rating"), F.lit(False)), "stars_off_scale")
+        .otherwise("rated_at")
+    )
+    return f.filter(~_is_valid()).select("line_id", "file_name", reason.alias("reason"))
