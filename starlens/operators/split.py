@@ -121,6 +121,7 @@ def label_holdout(
     user: str = "user_id",
     item: str = "movie_id",
     stage: Callable[[DataFrame, str], DataFrame] | None = None,
+    name: str = "holdout_labels",
 ) -> DataFrame:
     """``stratified_holdout`` plus ``user_seen`` and ``movie_seen``.
 
@@ -128,11 +129,12 @@ def label_holdout(
     unheld rows; the check runs once, before any row could be returned.
     Unheld rows are seen by definition. The labels feed three branches (the
     rows, the unheld users, the unheld movies); ``stage(df, name)``, when
-    given, writes them once so the hash ranking is not computed three times.
+    given, writes them once as table ``name`` so the hash ranking is not
+    computed three times.
     """
     labelled = stratified_holdout(df, p, seed, keys, value)
     if stage is not None:
-        labelled = stage(labelled, f"holdout_labels_{seed}")
+        labelled = stage(labelled, name)
     rest = labelled.filter(~F.col("held"))
     users = rest.select(user).distinct().withColumn("user_seen", F.lit(True))
     items = rest.select(item).distinct().withColumn("movie_seen", F.lit(True))

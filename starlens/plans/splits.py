@@ -56,9 +56,9 @@ class Splits:
 def make_splits(rated: DataFrame, ws: Workspace, outer=OUTER, inner=INNER) -> Splits:
     """Label and write both holdouts of a rated table."""
     rated = ws.stage(rated, "rated")
-    outer_df = ws.stage(label_holdout(rated, outer[0], outer[1], stage=ws.stage), "outer_split")
+    outer_df = ws.stage(label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels"), "outer_split")
     dev = outer_df.filter(~warm(outer_df)).select(*SIX)
-    inner_df = ws.stage(label_holdout(dev, inner[0], inner[1], stage=ws.stage), "inner_split")
+    inner_df = ws.stage(label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels"), "inner_split")
     return Splits(outer_df, inner_df)
 
 
