@@ -127,10 +127,13 @@ def label_holdout(
 
     For a held row they tell whether its user and its movie occur among the
     unheld rows; the check runs once, before any row could be returned.
-    Unheld rows are seen by definition. The labels feed three branches (the
-    rows, the unheld users, the unheld movies); ``stage(df, name)``, when
-    given, writes them once as table ``name`` so the hash ranking is not
-    computed three times.
+    Unheld rows are seen by definition.
+
+    With ``stage(df, name)`` the labels are written once as table ``name``
+    (so the hash ranking is not repeated for the three branches that read
+    them) and only the held rows, a share p of the input, are written again
+    with their flags as ``name + '_held'``. The result is the union of the
+    unheld labels and that small table; the bulk of the rows is written once.
     """
     labelled = stratified_holdout(df, p, seed, keys, value)
     if stage is not None:
@@ -144,6 +147,8 @@ def label_holdout(
         .join(items, item, "left")
         .fillna(False, subset=["user_seen", "movie_seen"])
     )
+    if stage is not None:
+        held = stage(held, f"{name}_held")
     rest = rest.withColumn("user_seen", F.lit(True)).withColumn("movie_seen", F.lit(True))
     return rest.unionByName(held)
 

@@ -7,9 +7,10 @@ inner: 20% of dev (seed 2) held for testing. Such cold rows are dropped.
 The inner split has its own seed: with one seed the rows the outer split
 returned have the lowest hashes and would all be held again.
 
-Each labelled split is written once to the job's workspace, so the many
-queries over dev, validation, train and test read it instead of recomputing
-the hash ranking, and the lineage is cut.
+Each split's labels are written once to the job's workspace (and its held
+rows once more with their seen flags), so the many queries over dev,
+validation, train and test read them instead of recomputing the hash
+ranking, and the lineage is cut.
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ class Splits:
 def make_splits(rated: DataFrame, ws: Workspace, outer=OUTER, inner=INNER) -> Splits:
     """Label and write both holdouts of a rated table."""
     rated = ws.stage(rated, "rated")
-    outer_df = ws.stage(label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels"), "outer_split")
+    outer_df = label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels")
     dev = outer_df.filter(~warm(outer_df)).select(*SIX)
-    inner_df = ws.stage(label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels"), "inner_split")
+    inner_df = label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels")
     return Splits(outer_df, inner_df)
 
 

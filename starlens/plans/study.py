@@ -25,8 +25,8 @@ from starlens.sources.snapshot import clean_ratings
 from starlens.workspace import Workspace, input_fingerprint, read_table, shared_dir
 
 TABLE_NAMES = [
-    "movies", "rejected_movie_lines", "clean_ratings", "rated", "outer_split", "dev", "validation",
-    "inner_split", "train", "test", "errors", "movie_lambda_curve", "movie_user_lambda_curve",
+    "movies", "rejected_movie_lines", "clean_ratings", "rated", "outer_labels", "outer_labels_held", "dev",
+    "validation", "inner_labels", "inner_labels_held", "train", "test", "errors", "movie_lambda_curve", "movie_user_lambda_curve",
     "validation_lambda_curve", "leaderboard",
 ]
 
@@ -39,10 +39,10 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, outer=OUTER, i
     ws.table("rejected_movie_lines", lambda: parse_movie_lines(lines)[1])
     clean = ws.table("clean_ratings", lambda: clean_ratings(inputs.ratings(spark, tables_dir)))
     rated = ws.table("rated", lambda: inputs.with_titles(clean, movies))
-    outer_df = ws.table("outer_split", lambda: label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels"))
+    outer_df = label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels")
     dev = ws.table("dev", lambda: outer_df.filter(~warm(outer_df)).select(*SIX))
     ws.table("validation", lambda: outer_df.filter(warm(outer_df)).select(*SIX))
-    inner_df = ws.table("inner_split", lambda: label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels"))
+    inner_df = label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels")
     ws.table("train", lambda: inner_df.filter(~F.col("held")).select(*SIX))
     ws.table("test", lambda: inner_df.filter(warm(inner_df)).select(*SIX))
     splits = Splits(outer_df, inner_df)

@@ -41,11 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
 def input_fingerprint(tables_dir: str, *params: object) -> str:
     """A short id for a job run over given inputs and parameters.
 
-    It includes the size and modification time of each input table, so a job
-    that restarts over the same inputs finds the tables it already wrote, and a
-    job over changed inputs starts afresh.
+    It includes the library version and the size and modification time of
+    each input table, so a job that restarts over the same inputs finds the
+    tables it already wrote, and a job over changed inputs, or a newer
+    version of the library, starts afresh.
     """
-    h = hashlib.sha1(os.path.abspath(tables_dir).encode())
+    from starlens import __version__
+
+    h = hashlib.sha1(f"{__version__}:{os.path.abspath(tables_dir)}".encode())
     for name in TABLES:
         p = table_path(tables_dir, name)
         try:
