@@ -13,25 +13,38 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# space, tab, line feed, carriage return, form feed, vertical tab
+WHITE_SPACE = " \t\n\r\f\u000b"
+DIGITS = "0123456789"
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove white space around a string (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def _non_digits(s: Column) -> Column:
+    return F.translate(s, DIGITS, "")
 
 
 def whole_number(c: ColumnOrName) -> Column:
     """Text of ASCII digits only, surrounding white space ignored, as BIGINT.
 
     Anything else (signs, decimals, words, empty text, values past the BIGINT
-    range) gives NULL.
+    range) gives NULL. The checks are character translations, not regular
+    expressions.
     """
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when((F.length(s) > 0) & (_non_digits(s) == ""), s.try_cast("bigint"))
 
 
 def decimal_text(c: ColumnOrName) -> Column:
     """Text of digits with an optional '.' and digits, as DOUBLE, else NULL."""
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?$"), s.try_cast("double"))
+    rest = _non_digits(s)
+    shape = (F.length(s) > 0) & (
+        (rest == "") | ((rest == ".") & ~s.startswith(".") & ~s.endswith(".")))
+    return F.when(shape, s.try_cast("double"))
 
 
 def half_star(c: ColumnOrName) -> Column:

@@ -99,7 +99,7 @@ def rejection_reasons(lines: DataFrame) -> DataFrame:
         .when(F.col("_n") != 4, "field_count")
         .when(F.col("user_id").isNull(), "user_id")
         .when(F.col("movie_id").isNull(), "movie_id")
-        .when(~stars_text.rlike(r"^[0-9]+(\.[0-9]+)?$"), "stars_format")
+        .when(decimal_text(stars_text).isNull(), "stars_format")
         .when(~F.coalesce(half_star("rating"), F.lit(False)), "stars_off_scale")
         .otherwise("rated_at")
     )

@@ -60,6 +60,10 @@ DELIVERIES = [
     (15, "4::22::05.0::1782866362"),
     (16, "4::10::3.5::1782866362"),
     (17, "99999999999999999999::1::3::1782866362"),
+    (18, "4::23::\t3\t::1782866362\n"),
+    (19, "4::24::.5::1782866362"),
+    (20, "4::25::4.::1782866362"),
+    (21, "4::26::+4::1782866362"),
 ]
 
 
@@ -76,6 +80,7 @@ def test_delivery_lines(spark):
         2: (4, 11, 4.0, 1782866362),
         15: (4, 22, 5.0, 1782866362),
         16: (4, 10, 3.5, 1782866362),
+        18: (4, 23, 3.0, 1782866362),
     }
     rejected_ids = {r["line_id"] for r in rejected.collect()}
     assert rejected_ids == {i for i, _ in DELIVERIES} - set(got)
