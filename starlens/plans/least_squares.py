@@ -50,8 +50,15 @@ def fit_joint_biases(
     derived inside each iteration's plan from the movie effects (which AQE
     broadcasts while they are small), so an iteration moves only per-movie
     partial sums across the network. Only movie effects are written per
-    iteration. With the default ``tol`` the distance to the minimizer is
-    about 1e-6 (the error contracts by roughly 0.6 per iteration).
+    iteration.
+
+    Over-relaxation: for this two-block system the Gauss-Seidel map contracts
+    with a real rate rho in [0, 1). Once the ratio of successive step sizes
+    has settled it estimates rho, and the movie step is then stretched by
+    omega = 2 / (2 - rho), which brings the rate down to rho / (2 - rho);
+    any omega in (0, 2) still lowers the objective at every step. The loop
+    stops when a plain step would move no movie effect by more than ``tol``;
+    the distance to the minimizer is then about tol / (1 - rho).
     """
     mu, _ = global_mean(fit)
     staged = ws.stage(fit.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r")),
@@ -59,16 +66,24 @@ def fit_joint_biases(
     resid = staged.repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
     zero_users = resid.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
     movies = ws.stage(_movies_given_users(resid, zero_users, lam), "ls_movies_0")
+    omega, steps = 1.0, []
     it = 0
     for it in range(1, max_iter + 1):
         users = _users_given_movies(resid, movies, lam)
-        step = _movies_given_users(resid, users, lam).join(
+        plain = _movies_given_users(resid, users, lam).join(
             movies.select("movie_id", F.col("b_i").alias("_prev")), "movie_id", "left")
+        moved = F.col("_prev") + F.lit(omega) * (F.col("b_i") - F.col("_prev"))
+        step = plain.select("movie_id", moved.alias("b_i"), "n_i", (F.col("b_i") - F.col("_prev")).alias("_d"))
         step = ws.stage(step, f"ls_movies_{it}")
-        change = step.agg(F.max(F.abs(F.col("b_i") - F.col("_prev")))).first()[0]
-        movies = step.drop("_prev")
+        change = step.agg(F.max(F.abs("_d"))).first()[0]
+        movies = step.drop("_d")
         if change is None or change < tol:
             break
+        steps.append(change)
+        if omega == 1.0 and len(steps) >= 3:
+            r1, r2 = steps[-2] / steps[-3], steps[-1] / steps[-2]
+            if r2 < 1.0 and abs(r2 - r1) <= 0.05 * r2:
+                omega = 2.0 / (2.0 - min(r2, 0.9))
     users = ws.stage(_users_given_movies(resid, movies, lam), "ls_users")
     resid.unpersist()
     return movies, users, it
