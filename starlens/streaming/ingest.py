@@ -1,18 +1,24 @@
 """Stream rating deliveries into the latest-rating table.
 
-Each micro-batch parses its lines, writes rejected lines to the quarantine
-(one folder per batch) and upserts the valid ones into the table. The table
-is versioned: batch b reads version b and writes version b + 1, starting
-from version 0, the clean snapshot. Structured Streaming re-runs a batch
-that did not commit with the same input, and the batch then rewrites the
-same folders with the same rows, so a stop at any point followed by a
-restart loses no line and applies none twice.
-
-The upsert keeps a row untouched unless the batch has its key. Only rows
-whose key the batch touches are regrouped, with anti- and semi-joins against
-the batch's keys (which AQE broadcasts when the batch is small), and the
-winner is the maximum of the merge order, so late lines never overwrite a
-newer rating and re-delivered lines change nothing.
+Each micro-batch parses its lines and writes two folders under its batch id:
+the rejected lines (quarantine) and the valid ones (changes). Its cost grows
+with the batch, not with the table. The table itself is a compacted base
+version plus the changes of later batches:
+
+    base/v=N         every rating as of batch N (v=-1 is the clean snapshot)
+    changes/batch=M  the valid delivery rows of batch M
+
+Reading the table upserts the changes after the newest base into it.
+Every ``compact_every`` batches, and when asked, the changes are folded into
+a new base version, so reads stay cheap.
+
+The upsert keeps the row with the greatest merge order (latest rated_at, a
+delivery before the snapshot, the higher line_id), so it is idempotent and
+independent of batching: late lines never overwrite a newer rating and
+re-delivered lines change nothing. Structured Streaming re-runs a batch that
+did not commit with the same input; the batch then rewrites its own folders
+with the same rows, so a stop at any point followed by a restart loses no
+line and applies none twice.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starlens.plans.tables import MERGED_COLUMNS, merge_candidates
 from starlens.sources.deliveries import parse_rating_lines
-from starlens.workspace import versions
+from starlens.workspace import numbered, versions
 
 
 def initial_table(clean: DataFrame) -> DataFrame:
@@ -32,7 +38,13 @@ def initial_table(clean: DataFrame) -> DataFrame:
 
 
 def upsert(current: DataFrame, valid: DataFrame) -> DataFrame:
-    """``current`` with the valid delivery rows of one batch merged in."""
+    """``current`` with valid delivery rows merged in.
+
+    Rows whose key the deliveries do not touch pass through unchanged; only
+    touched keys are regrouped. The key sets are found with anti- and
+    semi-joins against the deliveries' keys, which adaptive execution
+    broadcasts while they are small, so the table is not shuffled then.
+    """
     delivered = valid.select(
         "user_id", "movie_id", "rating", "rated_at", F.lit("delivery").alias("source"), "line_id")
     keys = delivered.select("user_id", "movie_id").distinct()
@@ -43,29 +55,58 @@ def upsert(current: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 class DeliveryIngest:
-    """Folders: ``<root>/latest/v=N`` (table versions), ``<root>/quarantine``
-    (rejected lines by batch) and ``<root>/_checkpoint`` (stream progress)."""
+    """Folders under ``root``: base/, changes/, quarantine/ and _checkpoint/."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.latest_root = f"{self.root}/latest"
+        self.base_root = f"{self.root}/base"
+        self.changes_root = f"{self.root}/changes"
         self.quarantine_root = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.compact_every = compact_every
 
-    def _version(self, n: int) -> str:
-        return f"{self.latest_root}/v={n}"
+    def _base(self, n: int) -> str:
+        return f"{self.base_root}/v={n}"
 
     def start_from(self, clean: DataFrame) -> None:
-        """Write version 0 from the clean snapshot unless a version exists."""
-        if not versions(self.spark, self.latest_root):
-            initial_table(clean).write.mode("overwrite").parquet(self._version(0))
+        """Write the clean snapshot as base version -1 unless a base exists."""
+        if not versions(self.spark, self.base_root):
+            initial_table(clean).write.mode("overwrite").parquet(self._base(-1))
+
+    def _batches(self) -> list[int]:
+        return numbered(self.spark, self.changes_root, "batch=")
+
+    def _changes_between(self, after: int, upto: int | None = None) -> DataFrame | None:
+        wanted = [b for b in self._batches() if b > after and (upto is None or b <= upto)]
+        if not wanted:
+            return None
+        paths = [f"{self.changes_root}/batch={b}" for b in wanted]
+        return self.spark.read.parquet(*paths)
 
     def _batch(self, lines: DataFrame, batch_id: int) -> None:
         valid, rejected = parse_rating_lines(lines)
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id}")
-        current = self.spark.read.parquet(self._version(batch_id))
-        upsert(current, valid).write.mode("overwrite").parquet(self._version(batch_id + 1))
+        valid.write.mode("overwrite").parquet(f"{self.changes_root}/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int | None = None) -> None:
+        """Fold the changes up to batch ``upto`` (all, by default) into a new
+        base version. Re-running it writes the same rows."""
+        batches = self._batches()
+        if upto is None:
+            if not batches:
+                return
+            upto = batches[-1]
+        base = max(v for v in versions(self.spark, self.base_root) if v <= upto)
+        if base == upto:
+            return
+        changes = self._changes_between(base, upto)
+        if changes is None:
+            return
+        current = self.spark.read.parquet(self._base(base))
+        upsert(current, changes).write.mode("overwrite").parquet(self._base(upto))
 
     def run(self, stream: DataFrame, available_now: bool = True):
         """Start the stream; with ``available_now`` it processes what is
@@ -75,9 +116,11 @@ class DeliveryIngest:
         return writer.start()
 
     def table(self) -> DataFrame:
-        """The latest complete version of the latest-rating table."""
-        have = versions(self.spark, self.latest_root)
-        return self.spark.read.parquet(self._version(have[-1]))
+        """The latest-rating table: the newest base with later changes upserted."""
+        base = versions(self.spark, self.base_root)[-1]
+        current = self.spark.read.parquet(self._base(base)).select(*MERGED_COLUMNS)
+        changes = self._changes_between(base)
+        return current if changes is None else upsert(current, changes)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_root)

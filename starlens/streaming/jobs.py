@@ -35,6 +35,7 @@ def stream_delivery_ingest(spark: SparkSession, tables_dir: str, root: str | Non
     ingest.start_from(inputs.clean(spark, tables_dir))
     lines = _stream(spark, tables_dir, "rating_lines").select("line_id", "file_name", "received_at", "line")
     ingest.run(lines).awaitTermination()
+    ingest.compact()
     return ingest.table()
 
 

@@ -124,15 +124,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers N of the complete ``<root>/v=N`` folders, ascending."""
+def numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers N of the complete ``<root>/<prefix>N`` folders, ascending."""
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].lstrip("-").isdigit():
+        if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
             if _is_complete(spark, f"{root}/{name}"):
-                out.append(int(name[2:]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers N of the complete ``<root>/v=N`` folders, ascending."""
+    return numbered(spark, root, "v=")

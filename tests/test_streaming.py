@@ -41,7 +41,8 @@ def lines(spark, sf001):
     return read_table(spark, sf001, "rating_lines").select(*LINE_COLUMNS)
 
 
-def test_ingest_any_batching_and_restart(spark, sf001, lines):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_ingest_any_batching_and_restart(spark, sf001, lines, compact_every):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(root, "source")
     os.makedirs(source)
@@ -51,7 +52,7 @@ def test_ingest_any_batching_and_restart(spark, sf001, lines):
     # first run: two of four slices arrive, one file per micro-batch
     for i in (0, 1):
         write_file(slice_of(lines, i, 4), source, f"f{i}")
-    ingest = DeliveryIngest(spark, os.path.join(root, "table"))
+    ingest = DeliveryIngest(spark, os.path.join(root, "table"), compact_every=compact_every)
     ingest.start_from(clean)
 
     def run():
@@ -80,6 +81,8 @@ def test_ingest_any_batching_and_restart(spark, sf001, lines):
             os.remove(os.path.join(commits, f))
     run()
     assert rows(ingest.table()) == expected
+    ingest.compact()
+    assert rows(ingest.table()) == expected
     quarantined = ingest.quarantine().select("line_id").distinct().count()
     assert quarantined == inputs.rejected_delivery_lines(spark, sf001).count()
 
