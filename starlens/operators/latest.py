@@ -1,15 +1,17 @@
 """Keep one row per key: the greatest by an ordering (an upsert's winner).
 
-``max`` over a struct compares its fields left to right, so one aggregate
-picks the winning row and carries its payload. The aggregation is partial
-before the shuffle: repeated keys in a map task collapse before they move.
+The winner is the first row of ``row_number()`` over the key, ordered by the
+ordering descending. Spark plans the ``= 1`` filter as a group limit on both
+sides of the shuffle: each map task already keeps one row per key, so a key
+with a large share of all rows (repeats, a hot pair) is collapsed before it
+moves, and the rest is one sort-based pass with no struct building.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,16 +23,12 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    ``order`` holds non-null expressions (map NULLs to a flag first).
-    Rows equal in the whole ``order`` tuple and payload are interchangeable,
-    so the result does not depend on row order or partitioning.
+    ``order`` holds non-null expressions (map NULLs to a flag first). Rows
+    equal in the whole ``order`` tuple are ranked by their payload too, so
+    the result does not depend on row order or partitioning.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload]
-    best = F.max(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in payload]
-    )
+    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order], *[F.col(c).desc() for c in payload])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*keys, *payload)
 
 
 def nulls_oldest(c: str) -> list[Column]:
