@@ -8,7 +8,6 @@ import shutil
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from starlens.plans import inputs
