@@ -29,14 +29,17 @@ def top_movies(effects: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_movies_by_effect(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movies with the highest plain movie effect, with titles."""
     return top_movies(_effects(spark, tables_dir, 0.0), inputs.movies(spark, tables_dir), k).drop("n")
 
 
 def top_movies_with_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movies with the highest plain movie effect, with titles and support."""
     return top_movies(_effects(spark, tables_dir, 0.0), inputs.movies(spark, tables_dir), k)
 
 
 def top_movies_regularized(spark: SparkSession, tables_dir: str, k: int = 10, lam: float = 3.0) -> DataFrame:
+    """The k movies with the highest shrunk movie effect, with titles and support."""
     return top_movies(_effects(spark, tables_dir, lam), inputs.movies(spark, tables_dir), k)
 
 

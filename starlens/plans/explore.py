@@ -32,6 +32,7 @@ def profile(rated: DataFrame) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, distinct users, movies and genre strings of the rated table."""
     return profile(inputs.rated(spark, tables_dir))
 
 
@@ -40,14 +41,17 @@ def count_by(df: DataFrame, key: str) -> DataFrame:
 
 
 def ratings_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clean ratings per rated movie."""
     return count_by(inputs.clean(spark, tables_dir), "movie_id")
 
 
 def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clean ratings per user."""
     return count_by(inputs.clean(spark, tables_dir), "user_id")
 
 
 def star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each star value occurs among the clean ratings."""
     return count_by(inputs.clean(spark, tables_dir), "rating")
 
 
@@ -68,10 +72,12 @@ def most_rated(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def most_rated_movies_with_ties(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k most-rated movies with their rank, every movie tied with the k-th kept."""
     return most_rated(inputs.clean(spark, tables_dir), k)
 
 
 def ratings_of_top_movies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """All clean ratings of the k most-rated movies, ties included."""
     clean = inputs.clean(spark, tables_dir)
     return clean.join(most_rated(clean, k).select("movie_id"), "movie_id", "left_semi").select(*RATING_COLUMNS)
 
@@ -83,6 +89,7 @@ def ratings_of_user_range(spark: SparkSession, tables_dir: str, lo: int = 34, hi
 
 
 def active_user_ratings(spark: SparkSession, tables_dir: str, m: int = 100) -> DataFrame:
+    """All clean ratings of users with at least m of them."""
     return filter_by_group_size(inputs.clean(spark, tables_dir), "user_id", m).select(*RATING_COLUMNS)
 
 
@@ -133,6 +140,7 @@ def popular_movie_matrix_wide(
 
 
 def sample_users(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 1) -> DataFrame:
+    """Exactly k distinct users, chosen by a seeded hash of their ids."""
     return sample_keys(inputs.clean(spark, tables_dir), "user_id", k, seed)
 
 
@@ -155,6 +163,7 @@ def occupancy(clean: DataFrame, n_users: int = 100, n_movies: int = 100, seed: i
 def rating_occupancy_sample(
     spark: SparkSession, tables_dir: str, n_users: int = 100, n_movies: int = 100, seed: int = 1
 ) -> DataFrame:
+    """Rated cells (0/1) of a seeded sample of users by movies they rated."""
     return occupancy(inputs.clean(spark, tables_dir), n_users, n_movies, seed)
 
 

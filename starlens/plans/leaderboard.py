@@ -30,11 +30,13 @@ def rmse_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sweep_movie_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rmse of the shrunk movie-effect model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
     return lambda_curve(s.train, s.test, ("movie",), GRID)
 
 
 def sweep_movie_user_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rmse of the shrunk movie + user model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
     return lambda_curve(s.train, s.test, ("movie", "user"), GRID)
 
@@ -119,6 +121,7 @@ def leaderboard_rows(errs: DataFrame) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six labelled error rows comparing the baselines, in order."""
     ws = Workspace(spark)
     return leaderboard(study_splits(spark, tables_dir, ws), ws)
 
