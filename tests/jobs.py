@@ -1,32 +1,9 @@
-"""Find a job function by its name across the plan modules."""
+"""Find a job function by its name."""
 
 from __future__ import annotations
 
-import importlib
-
-MODULES = [
-    "starlens.plans.tables",
-    "starlens.plans.explore",
-    "starlens.plans.fits",
-    "starlens.plans.diagnostics",
-    "starlens.plans.splits",
-    "starlens.plans.leaderboard",
-    "starlens.plans.deliveries",
-    "starlens.plans.recommend",
-    "starlens.plans.study",
-    "starlens.plans.approx",
-    "starlens.plans.least_squares",
-    "starlens.streaming.jobs",
-]
+from starlens.jobs import all_jobs
 
 
 def job(name: str):
-    for m in MODULES:
-        try:
-            mod = importlib.import_module(m)
-        except ModuleNotFoundError:
-            continue
-        fn = getattr(mod, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
+    return all_jobs()[name]
