@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlens.operators.topk import top_k
 from starlens.plans import inputs
 from starlens.plans.model import global_mean, movie_stats, shrunk
+from starlens.workspace import publish
 
 
 def _effects(spark: SparkSession, tables_dir: str, lam: float) -> DataFrame:
@@ -58,8 +59,11 @@ def shrinkage_comparison(spark: SparkSession, tables_dir: str, lam: float = 3.0)
     )
 
 
-def movie_effects_with_titles(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
+def movie_effects_with_titles(
+    spark: SparkSession, tables_dir: str, lam: float = 3.0, out_dir: str | None = None
+) -> DataFrame:
     """All shrunk movie effects with title and genres: the movie score table."""
     effects = _effects(spark, tables_dir, lam)
     movies = inputs.movies(spark, tables_dir).select("movie_id", "title", "genres")
-    return effects.join(movies, "movie_id", "left").select("movie_id", "title", "genres", "b_i", "n_i")
+    scores = effects.join(movies, "movie_id", "left").select("movie_id", "title", "genres", "b_i", "n_i")
+    return publish(scores, out_dir, "movie_scores")

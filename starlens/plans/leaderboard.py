@@ -10,7 +10,7 @@ from starlens.functions.columns import bin_index
 from starlens.plans.model import fit_baseline
 from starlens.plans.splits import Splits, study_splits
 from starlens.plans.tuning import GRID, best_lambda as _best, grid_errors, lambda_curve, mark_best
-from starlens.workspace import Workspace
+from starlens.workspace import Workspace, publish
 
 METHODS = {
     1: "Just the average",
@@ -29,16 +29,16 @@ def rmse_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_errors(s.train, s.test, movie_user_lambdas=[0.0]).select("n", "n_unscored", "rmse")
 
 
-def sweep_movie_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sweep_movie_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie-effect model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
-    return lambda_curve(s.train, s.test, ("movie",), GRID)
+    return publish(lambda_curve(s.train, s.test, ("movie",), GRID), out_dir, "movie_lambda_curve")
 
 
-def sweep_movie_user_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sweep_movie_user_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie + user model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
-    return lambda_curve(s.train, s.test, ("movie", "user"), GRID)
+    return publish(lambda_curve(s.train, s.test, ("movie", "user"), GRID), out_dir, "movie_user_lambda_curve")
 
 
 def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,11 +46,12 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _best(sweep_movie_user_lambda(spark, tables_dir))
 
 
-def final_validation_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def final_validation_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit on dev at every lambda and score validation; best row marked.
     The lambda is chosen on validation itself, so its rmse is optimistic."""
     s = study_splits(spark, tables_dir)
-    return mark_best(lambda_curve(s.dev, s.validation, ("movie", "user"), GRID))
+    curve = mark_best(lambda_curve(s.dev, s.validation, ("movie", "user"), GRID))
+    return publish(curve, out_dir, "validation_lambda_curve")
 
 
 def final_score(splits: Splits, lam: float) -> DataFrame:
@@ -120,10 +121,10 @@ def leaderboard_rows(errs: DataFrame) -> DataFrame:
     return out.orderBy("step")
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six labelled error rows comparing the baselines, in order."""
     ws = Workspace(spark)
-    return leaderboard(study_splits(spark, tables_dir, ws), ws)
+    return publish(leaderboard(study_splits(spark, tables_dir, ws), ws), out_dir, "leaderboard")
 
 
 def effects_gain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

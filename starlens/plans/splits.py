@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.split import label_holdout, stratified_holdout as _holdout, warm
 from starlens.plans import inputs
-from starlens.workspace import Workspace
+from starlens.workspace import Workspace, publish
 
 SIX = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
@@ -73,15 +73,22 @@ def stratified_holdout(spark: SparkSession, tables_dir: str, p: float = 0.1, see
         "user_id", "movie_id", "rating", "stratum", "held")
 
 
-def split_dev_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rated row once, flagged in_validation."""
+def split_dev_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rated row once, flagged in_validation. With ``out_dir`` it
+    writes the ``dev`` and ``validation`` tables; the same seed gives the
+    same rows on every re-run."""
     s = study_splits(spark, tables_dir)
+    publish(s.dev, out_dir, "dev")
+    publish(s.validation, out_dir, "validation")
     return s.outer.select(*SIX, warm(s.outer).alias("in_validation"))
 
 
-def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test rows of dev, flagged in_test; cold held rows dropped."""
+def split_train_test(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and test rows of dev, flagged in_test; cold held rows dropped.
+    With ``out_dir`` it writes the ``train`` and ``test`` tables."""
     s = study_splits(spark, tables_dir)
+    publish(s.train, out_dir, "train")
+    publish(s.test, out_dir, "test")
     kept = s.inner.filter(~F.col("held") | warm(s.inner))
     return kept.select(*SIX, F.col("held").alias("in_test"))
 

@@ -141,3 +141,14 @@ def numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers N of the complete ``<root>/v=N`` folders, ascending."""
     return numbered(spark, root, "v=")
+
+
+def publish(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write ``df`` as ``<out_dir>/<name>`` (replacing an earlier run's table,
+    so re-running a job is idempotent) and return it read back. Without an
+    ``out_dir`` the DataFrame is returned unwritten."""
+    if out_dir is None:
+        return df
+    path = f"{out_dir.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
