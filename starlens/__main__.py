@@ -3,6 +3,8 @@
     python -m starlens <job> <tables_dir> <output_path> [--show N]
     python -m starlens --list
 
+The output path must not exist yet.
+
 The session comes from the environment (spark-submit or the defaults); jobs
 write their intermediate tables under its ``spark.checkpoint.dir``.
 """
@@ -37,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"starlens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
-    result.write.mode("overwrite").parquet(args.output)
+    # an existing output is left alone: the write fails instead of replacing it
+    result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         spark.read.parquet(args.output).show(args.show, truncate=False)
     return 0

@@ -2,9 +2,9 @@
 
 The aggregate state lives in the query's checkpoint, so a restarted query
 continues from it without counting any input twice. Each micro-batch emits
-the complete (small) result and writes it as version ``v=<batch id>``; the
-newest complete version is the current result. A re-run batch rewrites its
-own version with the same rows.
+the complete (small) result and writes it once as version ``v=<batch id>``;
+the newest complete version is the current result. A re-run batch finds its
+version already written. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import in_star_range
-from starlens.workspace import versions
+from starlens.workspace import complete_attempt, versions, write_once
 
 
 def movie_rating_counts(stream: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class VersionedResult:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.results}/v={batch_id}")
+        write_once(batch, f"{self.results}/v={batch_id}")
 
     def run(self, aggregated: DataFrame, available_now: bool = True):
         writer = (
@@ -58,4 +58,4 @@ class VersionedResult:
         have = versions(self.spark, self.results)
         if not have:
             raise RuntimeError(f"no result written under {self.results}")
-        return self.spark.read.parquet(f"{self.results}/v={have[-1]}")
+        return self.spark.read.parquet(complete_attempt(self.spark, f"{self.results}/v={have[-1]}"))

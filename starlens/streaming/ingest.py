@@ -8,6 +8,9 @@ version plus the changes of later batches:
     base/v=N         every rating as of batch N (v=-1 is the clean snapshot)
     changes/batch=M  the valid delivery rows of batch M
 
+Each of these folders is written once, into an attempt subfolder; nothing is
+ever overwritten or removed.
+
 Reading the table upserts the changes after the newest base into it.
 Every ``compact_every`` batches, and when asked, the changes are folded into
 a new base version, so reads stay cheap.
@@ -16,9 +19,9 @@ The upsert keeps the row with the greatest merge order (latest rated_at, a
 delivery before the snapshot, the higher line_id), so it is idempotent and
 independent of batching: late lines never overwrite a newer rating and
 re-delivered lines change nothing. Structured Streaming re-runs a batch that
-did not commit with the same input; the batch then rewrites its own folders
-with the same rows, so a stop at any point followed by a restart loses no
-line and applies none twice.
+did not commit with the same input; the batch then finds the folders it
+already completed and writes only the missing ones, with the same rows, so a
+stop at any point followed by a restart loses no line and applies none twice.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starlens.plans.tables import MERGED_COLUMNS, merge_candidates
 from starlens.sources.deliveries import parse_rating_lines
-from starlens.workspace import numbered, versions
+from starlens.workspace import complete_attempt, numbered, versions, write_once
 
 
 def initial_table(clean: DataFrame) -> DataFrame:
@@ -69,10 +72,13 @@ class DeliveryIngest:
     def _base(self, n: int) -> str:
         return f"{self.base_root}/v={n}"
 
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(complete_attempt(self.spark, folder))
+
     def start_from(self, clean: DataFrame) -> None:
         """Write the clean snapshot as base version -1 unless a base exists."""
         if not versions(self.spark, self.base_root):
-            initial_table(clean).write.mode("overwrite").parquet(self._base(-1))
+            write_once(initial_table(clean), self._base(-1))
 
     def _batches(self) -> list[int]:
         return numbered(self.spark, self.changes_root, "batch=")
@@ -81,13 +87,13 @@ class DeliveryIngest:
         wanted = [b for b in self._batches() if b > after and (upto is None or b <= upto)]
         if not wanted:
             return None
-        paths = [f"{self.changes_root}/batch={b}" for b in wanted]
+        paths = [complete_attempt(self.spark, f"{self.changes_root}/batch={b}") for b in wanted]
         return self.spark.read.parquet(*paths)
 
     def _batch(self, lines: DataFrame, batch_id: int) -> None:
         valid, rejected = parse_rating_lines(lines)
-        rejected.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id}")
-        valid.write.mode("overwrite").parquet(f"{self.changes_root}/batch={batch_id}")
+        write_once(rejected, f"{self.quarantine_root}/batch={batch_id}")
+        write_once(valid, f"{self.changes_root}/batch={batch_id}")
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -105,8 +111,8 @@ class DeliveryIngest:
         changes = self._changes_between(base, upto)
         if changes is None:
             return
-        current = self.spark.read.parquet(self._base(base))
-        upsert(current, changes).write.mode("overwrite").parquet(self._base(upto))
+        current = self._read(self._base(base))
+        write_once(upsert(current, changes), self._base(upto))
 
     def run(self, stream: DataFrame, available_now: bool = True):
         """Start the stream; with ``available_now`` it processes what is
@@ -118,9 +124,12 @@ class DeliveryIngest:
     def table(self) -> DataFrame:
         """The latest-rating table: the newest base with later changes upserted."""
         base = versions(self.spark, self.base_root)[-1]
-        current = self.spark.read.parquet(self._base(base)).select(*MERGED_COLUMNS)
+        current = self._read(self._base(base)).select(*MERGED_COLUMNS)
         changes = self._changes_between(base)
         return current if changes is None else upsert(current, changes)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_root)
+        """Rejected lines of all batches so far (line_id, file_name, line)."""
+        batches = numbered(self.spark, self.quarantine_root, "batch=")
+        paths = [complete_attempt(self.spark, f"{self.quarantine_root}/batch={b}") for b in batches]
+        return self.spark.read.parquet(*paths)

@@ -68,6 +68,38 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first complete ``attempt=...`` folder inside ``folder``, or None.
+
+    Tables are never overwritten: each write goes to a fresh attempt folder,
+    and a table is complete once one attempt has its ``_SUCCESS`` marker.
+    Attempts of one table hold the same rows, so any complete one serves.
+    """
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    for name in names:
+        if name.startswith("attempt=") and _is_complete(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a new attempt folder of ``folder`` and return its path.
+    Nothing existing is replaced or removed."""
+    path = f"{folder}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """The complete attempt of ``folder``, written now if there is none yet.
+    A re-run of the same deterministic step finds it and writes nothing."""
+    done = complete_attempt(df.sparkSession, folder)
+    return done if done is not None else write_attempt(df, folder)
+
+
 class Workspace:
     """A folder of Parquet tables written by one job run.
 
@@ -85,22 +117,22 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return _is_complete(self.spark, self.path(name))
+        return complete_attempt(self.spark, self.path(name)) is not None
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back.
 
-        A name is written once per run: writing it again could overwrite
-        files that ``df`` itself is reading. On resume a complete table is
-        reused as it is.
+        A name is written once per run: a second write of it is refused. On
+        resume a complete table is reused as it is. Writes never replace or
+        remove files; a stopped write leaves an incomplete attempt that is
+        ignored.
         """
-        path = self.path(name)
-        if self.exists(name):
+        done = complete_attempt(self.spark, self.path(name))
+        if done is not None:
             if self.resume:
-                return self.spark.read.parquet(path)
+                return self.spark.read.parquet(done)
             raise ValueError(f"table {name!r} is already written in {self.root}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(write_attempt(df, self.path(name)))
 
     def table(self, name: str, build) -> DataFrame:
         """Like ``stage``, but ``build()`` (which may run Spark jobs of its own)
@@ -110,8 +142,10 @@ class Workspace:
         return self.stage(build(), name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
+        done = complete_attempt(self.spark, self.path(name))
+        if done is None:
+            raise FileNotFoundError(f"table {name!r} is not complete in {self.root}")
+        return self.spark.read.parquet(done)
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -133,7 +167,7 @@ def numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
         if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
-            if _is_complete(spark, f"{root}/{name}"):
+            if complete_attempt(spark, f"{root}/{name}") is not None:
                 out.append(int(name[len(prefix):]))
     return sorted(out)
 
@@ -144,11 +178,22 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def publish(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Write ``df`` as ``<out_dir>/<name>`` (replacing an earlier run's table,
-    so re-running a job is idempotent) and return it read back. Without an
-    ``out_dir`` the DataFrame is returned unwritten."""
+    """Write ``df`` as ``<out_dir>/<name>`` and return it read back.
+
+    An existing complete table there is kept and returned as it is, so a
+    re-run over the same inputs changes nothing; remove the folder to
+    rebuild it. The job never replaces or removes anything under
+    ``out_dir``; an incomplete folder there is reported, not overwritten.
+    Without an ``out_dir`` the DataFrame is returned unwritten.
+    """
     if out_dir is None:
         return df
+    spark = df.sparkSession
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if _is_complete(spark, path):
+        return spark.read.parquet(path)
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(f"{path} exists but is incomplete; remove it to rebuild")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
