@@ -41,11 +41,13 @@ class VersionedResult:
         self.root = root.rstrip("/")
         self.results = f"{self.root}/result"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.schema = None
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{self.results}/v={batch_id}")
 
     def run(self, aggregated: DataFrame, available_now: bool = True):
+        self.schema = aggregated.schema
         writer = (
             aggregated.writeStream.outputMode("complete")
             .foreachBatch(self._write)
@@ -57,5 +59,8 @@ class VersionedResult:
     def table(self) -> DataFrame:
         have = versions(self.spark, self.results)
         if not have:
-            raise RuntimeError(f"no result written under {self.results}")
+            if self.schema is None:
+                raise RuntimeError(f"no result written under {self.results}")
+            # the stream has seen no input yet: the result is empty
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(complete_attempt(self.spark, f"{self.results}/v={have[-1]}"))

@@ -121,3 +121,15 @@ def test_running_aggregates_resume_without_double_counting(spark, sf001):
     ok = ratings.filter(F.col("movie_id").isNotNull() & valid)
     assert n == ok.count()
     assert abs(m - ok.agg(F.avg("rating")).first()[0]) < 1e-9
+
+
+def test_empty_stream_gives_empty_result(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    schema = read_table(spark, sf001, "ratings").schema
+    counts = VersionedResult(spark, os.path.join(root, "counts"))
+    counts.run(movie_rating_counts(read_stream(spark, source, schema))).awaitTermination()
+    out = counts.table()
+    assert out.count() == 0
+    assert out.columns == ["movie_id", "n_rows", "n_valid", "mean_rating"]
