@@ -53,9 +53,9 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count each kind of problem in a rating snapshot; one row per issue.
 
     Row-level issues come from one scan. Repeats come from the counts of
-    identical rows and of (user_id, movie_id) pairs, both over one shuffle;
-    unknown movies from an anti-join with the parsed catalogue (broadcast
-    when adaptive execution finds it small).
+    identical rows and of (user_id, movie_id) pairs, each pre-aggregated in
+    the map tasks; unknown movies from an anti-join with the parsed
+    catalogue (broadcast when adaptive execution finds it small).
     """
     r = ratings.select(*RATING_COLUMNS)
 
@@ -75,15 +75,14 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         ).alias("r")
     ).select("r.issue", "r.n")
 
-    # One shuffle by (user_id, movie_id) serves both repeat counts: it also
-    # clusters the four-column groups, and the second count reads the first's
-    # result without moving rows again. groupBy treats NULLs as equal.
-    per_row = r.repartition("user_id", "movie_id").groupBy(*RATING_COLUMNS).agg(F.count("*").alias("c"))
+    # Both counts aggregate partially before each shuffle, so a pair holding a
+    # large share of all rows (repeats of one rating) collapses in every map
+    # task instead of landing in one. The pair count reads the row count's
+    # output. groupBy treats NULLs as equal, as the issue definition asks.
+    per_row = r.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("c"))
     repeated_row = per_row.agg(
         F.lit("repeated_row").alias("issue"),
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n"))
-    # the NULL-movie condition sits inside the sum, so that no filter is
-    # pushed below the shuffle and both counts share the same exchange
     per_pair = per_row.groupBy("user_id", "movie_id").agg(F.sum("c").alias("c"))
     repeated_pair = per_pair.agg(
         F.lit("repeated_pair").alias("issue"),
