@@ -1,5 +1,5 @@
 """Jobs given an output folder write their named tables; re-running them
-replaces the tables with the same rows."""
+leaves the tables as they are."""
 
 from __future__ import annotations
 
