@@ -90,11 +90,11 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_attempt(df: DataFrame, folder: str) -> str:
+def write_attempt(df: DataFrame, folder: str, compression: str | None = None) -> str:
     """Write ``df`` into a new attempt folder of ``folder`` and return its path.
     Nothing existing is replaced or removed."""
     path = f"{folder}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return path
 
 
@@ -124,8 +124,9 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return complete_attempt(self.spark, self.path(name)) is not None
 
-    def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` and return it read back.
+    def stage(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it read back. ``compression``
+        names a Parquet codec other than the session's, such as zstd for texts.
 
         A name is written once per run: a second write of it is refused. On
         resume a complete table is reused as it is. Writes never replace or
@@ -137,7 +138,7 @@ class Workspace:
             if self.resume:
                 return self.spark.read.parquet(done)
             raise ValueError(f"table {name!r} is already written in {self.root}")
-        return self.spark.read.parquet(write_attempt(df, self.path(name)))
+        return self.spark.read.parquet(write_attempt(df, self.path(name), compression))
 
     def table(self, name: str, build) -> DataFrame:
         """Like ``stage``, but ``build()`` (which may run Spark jobs of its own)
