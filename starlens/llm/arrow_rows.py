@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPAN_ROWS = 4096
 
 
@@ -37,6 +37,7 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, schema: str,
     """
     out = _parse_datatype_string(schema)
     kept = docs.select(*(F.col(f"`{c}`") for c in keep))
+    names = list(dict.fromkeys((*keep, text_col, *([id_col] if id_col else []))))
     full = StructType(kept.schema.fields + out.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +46,8 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, schema: str,
         types = to_arrow_schema(out).types
         work = make()
         for batch in batches:
-            own, given = batch.columns[:len(keep)], batch.columns[len(keep):]
+            own = batch.columns[:len(keep)]
+            given = [batch.column(names.index(c)) for c in (text_col, id_col) if c]
             for lo, hi in blocks(given[0]):
                 found = work(*(c.slice(lo, hi - lo) for c in given))
                 columns = [c.slice(lo, hi - lo) for c in own]
@@ -53,6 +55,4 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, schema: str,
                             for n, kind in zip(out.names, types)]
                 yield pa.RecordBatch.from_arrays(columns, full.names)
 
-    given = [F.col(f"`{text_col}`").cast("string").alias("_text")]
-    given += [F.col(f"`{id_col}`").alias("_id")] if id_col else []
-    return docs.select(*(F.col(f"`{c}`") for c in keep), *given).mapInArrow(run, full)
+    return docs.select(*(F.col(f"`{c}`") for c in names)).mapInArrow(run, full)

@@ -21,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrow_rows import map_texts
+from starlens.llm.arrow_rows import BLOCK_BYTES, map_texts
 from starlens.workspace import Workspace
 
 SPACES = b"\t\n\v\f\r "
+SPACE_RUN = r"[\x20\x09-\x0D]+"
 FIRST_PREFIX = 16
 
 
@@ -51,60 +52,87 @@ def equal_groups(texts: list[bytes]) -> Iterator[list[int]]:
                 todo.append((group, depth + width, 4 * width))
 
 
-def first_of(group: list[int], ids: list, rows: list[int]) -> int:
-    """The position with the smallest id, null ids last, then the smallest row number."""
-    return min(group, key=lambda i: (ids[i] is None, ids[i] if ids[i] is not None else 0, rows[i]))
-
-
 def prefix_parts(texts: DataFrame, limit: int) -> Column:
-    """The shortest prefix of ``text`` that at most ``limit`` longer texts share.
+    """The shortest prefix of the squeezed ``text`` that at most ``limit`` texts share.
 
-    Each pass counts the prefixes of one length below those found too common, at
-    most ``rows / limit`` of them, so the list that the driver sees stays small.
+    ``head`` holds the first prefix. Each pass counts the prefixes of one length
+    below those found too common, at most ``rows / limit`` of them, so the list
+    that the driver sees stays small.
     """
-    width, part, below = FIRST_PREFIX, None, F.lit(True)
+    squeezed = F.regexp_replace("text", SPACE_RUN, " ").cast("binary")
+    width, prefix, below, part = FIRST_PREFIX, F.col("head"), F.lit(True), F.col("head")
     while True:
-        prefix = F.substring("text", 1, width)
         common = [bytes(r["prefix"]) for r in
-                  texts.where(below & (F.octet_length("text") > width)).groupBy(prefix.alias("prefix")).count()
+                  texts.where(below & (F.octet_length(prefix) == width)).groupBy(prefix.alias("prefix")).count()
                   .where(F.col("count") > limit).select("prefix").collect()]
-        part = prefix if part is None else F.when(below, prefix).otherwise(part)
         if not common:
             return part
-        below = prefix.isin(common)
+        below = below & prefix.isin(common)
         width *= 4
+        prefix = F.substring(squeezed, 1, width)
+        part = F.when(below, prefix).otherwise(part)
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by prefix, the equal texts: for each row the one that stays."""
-    schema = None
+    """Of rows (``part``, ``row``, ``text``) sorted by part, each row with the first one of equal text."""
     held: list[tuple] = []
-    out: list[tuple] = []
 
-    def close() -> None:
-        _, rows, ids, copies, texts = zip(*held)
-        for group in equal_groups(texts):
-            stays, size = first_of(group, ids, rows), sum(copies[i] for i in group)
-            out.extend((rows[i], rows[stays], ids[stays], size) for i in group)
+    def close() -> Iterator[tuple[int, int]]:
+        for group in equal_groups([squeeze(text.encode()) for _, _, text in held]):
+            root = min(held[i][1] for i in group)
+            yield from ((held[i][1], root) for i in group)
         held.clear()
 
-    def made() -> pa.RecordBatch:
-        columns = zip(*out) if out else ([], [], [], [])
-        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema)],
-                                           ["lead", "keep_row", "keep_id", "group_size"])
-        out.clear()
-        return batch
+    def made(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        leads, roots = zip(*pairs) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(leads, pa.int64()), pa.array(roots, pa.int64())], ["lead", "root"])
 
     for batch in batches:
-        schema = [pa.int64(), pa.int64(), batch.schema.field("id").type, pa.int64()]
+        pairs: list[tuple[int, int]] = []
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if held and held[-1][0] != row[0]:
-                close()
+                pairs.extend(close())
             held.append(row)
-        yield made()
-    if held:
-        close()
-        yield made()
+        yield made(pairs)
+    yield made(list(close()))
+
+
+class Collapser:
+    """Points the equal texts of one task at one of them, its lead."""
+
+    def __init__(self, first_row: int):
+        self.next_row = first_row
+        self.repeated: list[tuple[bytes, int]] = []
+
+    def __call__(self, texts: pa.Array) -> dict:
+        """Row number, lead, digest and, for leads, first bytes of each text.
+
+        Texts that occur more than once are remembered for the blocks to come, up to
+        the size of a block, so that a text that fills the table has few leads."""
+        own = [squeeze(t.encode()) if t else b"" for t in texts.to_pylist()]
+        before = len(self.repeated)
+        plain = [text for text, _ in self.repeated] + own
+        rows = [row for _, row in self.repeated] + list(range(self.next_row, self.next_row + len(own)))
+        self.next_row += len(own)
+        leads, digests, heads = list(rows), [""] * len(rows), [None] * len(rows)
+        again, idle, held = [], [], 0
+        for group in equal_groups(plain):
+            lead = min(group)
+            digest = hashlib.sha256(plain[lead]).hexdigest() if group[-1] >= before or len(group) > 1 else ""
+            for i in group:
+                leads[i], digests[i] = rows[lead], digest
+            if lead >= before:
+                heads[lead] = plain[lead][:FIRST_PREFIX]
+            if len(group) > 1:
+                again.append((plain[lead], rows[lead]))
+            elif lead < before:
+                idle.append((plain[lead], rows[lead]))
+        self.repeated = []
+        for text, row in again + idle:
+            held += len(text) + 64
+            if held <= BLOCK_BYTES:
+                self.repeated.append((text, row))
+        return {"row": rows[before:], "lead": leads[before:], "text_sha256": digests[before:], "head": heads[before:]}
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -119,45 +147,27 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the text as compared. ``only_kept`` returns the rows that stay and nothing else.
     """
     ws = Workspace(docs.sparkSession)
-
-    def make():
-        task = TaskContext.get().partitionId() << 36
-        seen = 0
-
-        def collapse(texts: pa.Array, ids: pa.Array) -> dict:
-            nonlocal seen
-            plain = [squeeze(t.encode()) if t else b"" for t in texts.to_pylist()]
-            rows = list(range(task + seen, task + seen + len(plain)))
-            seen += len(plain)
-            ids = ids.to_pylist()
-            out = {"row": rows, "lead": [0] * len(rows), "copies": [None] * len(rows),
-                   "text": [None] * len(rows), "text_sha256": [""] * len(rows)}
-            for group in equal_groups(plain):
-                lead = first_of(group, ids, rows)
-                out["copies"][lead], out["text"][lead] = len(group), plain[lead]
-                digest = hashlib.sha256(plain[lead]).hexdigest()
-                for i in group:
-                    out["lead"][i], out["text_sha256"][i] = rows[lead], digest
-            return out
-
-        return collapse
-
-    marked = {c: f"_{i}" for i, c in enumerate(dict.fromkeys((*keep, id_col)))}
-    plain = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in marked.items()),
-                        F.col(f"`{text_col}`").alias("_text"))
-    rows = ws.stage(map_texts(plain, list(marked.values()), "_text",
-                              "row long, lead long, copies long, text binary, text_sha256 string",
-                              make, marked[id_col]), "texts")
-    leads = rows.where("copies IS NOT NULL").select("row", F.col(marked[id_col]).alias("id"), "copies", "text")
+    alias = {c: f"_{i}" for i, c in enumerate(dict.fromkeys((*keep, id_col, text_col)))}
+    plain = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in alias.items()))
+    marked = map_texts(plain, list(alias.values()), alias[text_col],
+                       "row long, lead long, text_sha256 string, head binary",
+                       lambda: Collapser(TaskContext.get().partitionId() << 36))
+    if text_col not in keep:
+        marked = marked.withColumn(alias[text_col], F.when(F.col("row") == F.col("lead"), F.col(alias[text_col])))
+    # Row numbers hold only within one run of the tasks, so they are written down.
+    rows = ws.stage(marked, "texts", compression="zstd")
+    leads = rows.where("head IS NOT NULL").select("head", "row", F.coalesce(alias[text_col], F.lit("")).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = prefix_parts(leads, max(64, leads.count() // (4 * parts)))
-    id_type = leads.schema["id"].dataType.simpleString()
-    groups = (leads.select(part.alias("part"), "row", "id", "copies", "text")
-              .repartition("part").sortWithinPartitions("part")
-              .mapInArrow(settle, f"lead long, keep_row long, keep_id {id_type}, group_size long"))
-    own = [F.col(marked[c]).alias(c) for c in keep]
+    roots = ws.stage(leads.select(part.alias("part"), "row", "text").repartition("part").sortWithinPartitions("part")
+                     .mapInArrow(settle, "lead long, root long"), "roots")
+    first = F.struct(F.col(alias[id_col]).isNull().alias("no_id"), F.col(alias[id_col]).alias("id"), "row")
+    by_lead = rows.groupBy("lead").agg(F.min(first).alias("first"), F.count("*").alias("n"))
+    groups = by_lead.join(roots, "lead").groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("group_size"))
+    own = [F.col(alias[c]).alias(c) for c in keep]
     if only_kept:
-        stays = groups.where("lead = keep_row").select(F.col("lead").alias("row"))
-        return rows.join(stays, "row", "left_semi").select(*own)
-    return rows.drop("text").join(groups, "lead").select(
-        *own, "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
+        return rows.join(groups.select("first.row"), "row", "left_semi").select(*own)
+    answers = roots.join(groups, "root").select("lead", "first", "group_size")
+    return rows.join(answers, "lead").select(
+        *own, F.col("first.id").alias("keep_id"), "group_size",
+        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

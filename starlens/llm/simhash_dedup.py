@@ -21,7 +21,7 @@ from starlens.llm.components import connected
 from starlens.workspace import Workspace
 
 SEED = 42
-COUNTED_AT_ONCE = 1 << 18
+COUNTED_AT_ONCE = 1 << 15
 
 
 def shingle_hashes(text: str, length: int) -> list[int]:
@@ -81,18 +81,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
         return hashed
 
-    marked = {c: f"_{i}" for i, c in enumerate(dict.fromkeys((*keep, id_col)))}
-    plain = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in marked.items()),
-                        F.col(f"`{text_col}`").alias("_text"))
-    rows = ws.stage(map_texts(plain, list(marked.values()), "_text", "print long", make)
-                    .withColumn("row", F.monotonically_increasing_id()), "prints")
-    first = F.struct(F.col(marked[id_col]).isNull().alias("no_id"), F.col(marked[id_col]).alias("id"), "row")
+    alias = {c: f"_{i}" for i, c in enumerate(dict.fromkeys((*keep, id_col, text_col)))}
+    plain = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in alias.items()))
+    held = [alias[c] for c in dict.fromkeys((*keep, id_col))]
+    rows = ws.stage(map_texts(plain, held, alias[text_col], "print long", make)
+                    .withColumn("row", F.monotonically_increasing_id()), "prints", compression="zstd")
+    first = F.struct(F.col(alias[id_col]).isNull().alias("no_id"), F.col(alias[id_col]).alias("id"), "row")
     prints = ws.stage(rows.groupBy("print").agg(F.min(first).alias("first")), "distinct")
     roots = connected(near_links(prints, max_distance, ws), ws)
     rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", F.coalesce("root", "print").alias("root"), "first")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    own = [F.col(marked[c]).alias(c) for c in keep]
+    own = [F.col(alias[c]).alias(c) for c in keep]
     if only_kept:
         return rows.join(firsts.select("first.row"), "row", "left_semi").select(*own)
     groups = rooted.select("print", "root").join(firsts, "root").select("print", "first")

@@ -56,7 +56,7 @@ def test_exact_copies(spark):
 
 def test_common_prefixes_are_split_further(spark):
     texts = [b"shared beginning of them all %03d" % i for i in range(300)] + [b"other", b""]
-    rows = spark.createDataFrame([(bytearray(t),) for t in texts], "text binary")
+    rows = spark.createDataFrame([(t.decode(), bytearray(t[:16])) for t in texts], "text string, head binary")
     part = prefix_parts(rows, 64)
     sizes = [r["count"] for r in rows.groupBy(part.alias("part")).count().collect()]
     assert sum(sizes) == 302 and max(sizes) <= 64
