@@ -25,22 +25,25 @@ from starlens.workspace import Workspace
 
 COLUMN_BLOCK = 16
 TEST_WIDTH = 2.1
+FOUND = ["query_id", "vec_id", "score"]
 
 
 @dataclass
 class Index:
-    """The rotation, the length that all vectors are brought to, and the centres."""
+    """The rotation, the length that all vectors are brought to, the centres, and
+    the sample they were fitted on."""
 
     rotation: np.ndarray
     length: float
     centres: np.ndarray
+    sample: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, length: float, lists: int, rounds: int = 8) -> Index:
         """Centres by k-means from random members of the sample."""
         rng = np.random.default_rng(23)
         rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0].astype(np.float32)
-        index = cls(rotation, length, np.zeros((0, sample.shape[1] + 1), np.float32))
+        index = cls(rotation, length, np.zeros((0, sample.shape[1] + 1), np.float32), sample)
         points = index.turned(sample, False)
         centres = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
         for _ in range(rounds):
@@ -65,12 +68,25 @@ class Index:
         return np.argpartition(-near, count - 1, axis=1)[:, :count]
 
 
-def adaptive_scan(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and point that may be among the ``k`` nearest, by turned vectors.
+    def first_finds(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` members of the sample nearest to each query, and the smallest of their
+        inner products, which at least ``k`` vectors reach."""
+        count = min(k, len(self.sample))
+        near, least = np.zeros((len(queries), count), np.int64), np.full(len(queries), -np.inf)
+        for i in range(0, len(queries), 256):
+            products = queries[i:i + 256] @ self.sample.T
+            near[i:i + 256] = np.argpartition(-products, count - 1, axis=1)[:, :count]
+            if count == k:
+                least[i:i + 256] = np.take_along_axis(products, near[i:i + 256], 1).min(1)
+        return near, least
 
-    The first block of columns is read for all pairs. The ``k`` points nearest by it give
-    an upper bound on the k-th distance. A pair goes on only while its distance so
-    far, scaled to all columns, could still be below that bound.
+
+def adaptive_scan(queries: np.ndarray, points: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and point that may be nearer than the query's ``bound``, a squared
+    distance, by turned vectors.
+
+    The first block of columns is read for all pairs. A pair goes on only while its
+    distance so far, scaled to all columns, could still be below the bound.
     """
     size = points.shape[1]
 
@@ -83,11 +99,6 @@ def adaptive_scan(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.n
 
     seen = min(COLUMN_BLOCK, size)
     first = part(queries[:, :seen], points[:, :seen])
-    if len(points) > k:
-        likely = np.argpartition(first, k - 1, axis=1)[:, :k]
-        bound = ((queries[:, None] - points[likely]) ** 2).sum(2).max(1)
-    else:
-        bound = np.full(len(queries), np.inf)
     q, p = np.nonzero(passes(first, seen, bound[:, None]))
     distance = first[q, p]
     while seen < size:
@@ -109,6 +120,11 @@ def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner product of each row of ``a`` with that of ``b``, in double precision."""
+    return np.einsum("ij,ij->i", a.astype(np.float64), b.astype(np.float64))
+
+
 def best_pairs(query: np.ndarray, point: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` pairs with the highest score of each query, ties to the smaller point."""
     order = np.lexsort((point, -score, query))
@@ -135,7 +151,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision; ties go to the smaller id. Centres are fitted on
     about ``sample_rows`` vectors and every vector is indexed. The result is approximate: with more
-    ``probes`` it misses fewer neighbours. Vectors that are null, empty, zero or not finite, and those
+    ``probe_share`` it misses fewer neighbours. Vectors that are null, empty, zero or not finite, and those
     whose length is not the most common one, take no part.
     """
     spark = vectors.sparkSession
@@ -154,46 +170,62 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     points = sound.where(fits).withColumn("copy", copies).where(F.col("copy") <= k + 1).select("id", "vector")
     share = min(1.0, sample_rows / shape["rows"])
     sample = sound.where(fits & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))) \
-        .select("vector").toArrow()["vector"]
+        .select("id", "vector").toArrow()
     if not len(sample):
-        sample = sound.where(fits).select("vector").limit(sample_rows).toArrow()["vector"]
+        sample = sound.where(fits).select("id", "vector").limit(sample_rows).toArrow()
+    sample_ids = spark.sparkContext.broadcast(sample["id"].to_numpy())
     lists = max(1, min(max_lists, shape["rows"] // rows_per_list))
     probes = math.ceil(probe_share * lists) + 1
-    index = spark.sparkContext.broadcast(Index.fit(matrix(sample), shape["square"] ** 0.5, lists))
+    index = spark.sparkContext.broadcast(Index.fit(matrix(sample["vector"]), shape["square"] ** 0.5, lists))
 
     def assign(count: int, as_queries: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                near = index.value.lists(matrix(batch.column(1)), as_queries, count)
-                rows = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(near.ravel().astype(np.int32)), *(c.take(rows) for c in batch.columns)],
-                    ["list", "id", "vector"])
+                own = matrix(batch.column(1))
+                near = index.value.lists(own, as_queries, count)
+                rows = np.repeat(np.arange(len(near)), near.shape[1])
+                columns = [pa.array(near.ravel().astype(np.int32)), *(c.take(pa.array(rows)) for c in batch.columns)]
+                if as_queries:
+                    # One more than asked for, as a query may be in the sample itself.
+                    columns.append(pa.array(index.value.first_finds(own, k + 1)[1][rows]))
+                yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "reach"][:len(columns)])
         return run
 
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the sample alone has for each query, so that no query stays short of neighbours."""
+        for batch in batches:
+            own, ids = matrix(batch.column(1)), batch.column(0).to_numpy()
+            near = index.value.first_finds(own, k + 1)[0]
+            q, p = np.repeat(np.arange(len(near)), near.shape[1]), near.ravel()
+            other = ids[q] != sample_ids.value[p]
+            q, p = q[other], p[other]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(sample_ids.value[p]),
+                                              pa.array(inner(own[q], index.value.sample[p]))], FOUND)
+
     def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
         q_ids, p_ids = asked["id"].to_numpy(), held["id"].to_numpy()
-        q_all, p_all = matrix(asked["vector"]), matrix(held["vector"])
+        q_all, p_all, reach = matrix(asked["vector"]), matrix(held["vector"]), asked["reach"].to_numpy()
         found = []
         if len(q_ids) and len(p_ids):
             points = index.value.turned(p_all, False)
             for start in range(0, len(q_ids), block_queries):
                 rows = slice(start, start + block_queries)
-                # One place more than asked for, as a query may find itself.
-                q, p = adaptive_scan(index.value.turned(q_all[rows], True), points, k + 1)
+                turned = index.value.turned(q_all[rows], True)
+                bound = (turned ** 2).sum(1) + index.value.length ** 2 - 2 * reach[rows]
+                q, p = adaptive_scan(turned, points, bound)
                 q = q + start
                 other = q_ids[q] != p_ids[p]
                 q, p = q[other], p[other]
-                score = np.einsum("ij,ij->i", q_all[q].astype(np.float64), p_all[p].astype(np.float64))
+                score = inner(q_all[q], p_all[p])
                 best = best_pairs(q_ids[q], p_ids[p], score, k)
                 found.append((q_ids[q][best], p_ids[p][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+        return pa.table(dict(zip(FOUND, columns)))
 
     kind = vectors.schema[vector_col].dataType.simpleString()
     placed = ws.stage(points.mapInArrow(assign(1, False), f"list int, id long, vector {kind}"), "lists")
-    asked = sound_vectors(queries, id_col, vector_col).where(fits) \
-        .mapInArrow(assign(probes, True), f"list int, id long, vector {kind}")
+    wanted = sound_vectors(queries, id_col, vector_col).where(fits)
+    asked = wanted.mapInArrow(assign(probes, True), f"list int, id long, vector {kind}, reach double")
     # Long lists, and lists that many queries look at, are cut into blocks that meet in pairs.
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     turns = asked.groupBy("list").agg(F.ceil(F.count("*") / (32 * block_queries)).cast("int").alias("turns"))
@@ -203,10 +235,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
         F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "id", "vector")
     searches = asked.join(grid, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.hash("id"), "turns").alias("turn"), "id", "vector")
+        F.pmod(F.hash("id"), "turns").alias("turn"), "id", "vector", "reach")
     keys = ("list", "block", "turn")
     pairs = searches.groupBy(*keys).cogroup(blocks.groupBy(*keys)) \
-        .applyInArrow(scan, "query_id long, vec_id long, score double")
+        .applyInArrow(scan, "query_id long, vec_id long, score double") \
+        .union(wanted.mapInArrow(sampled, "query_id long, vec_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.distinct().withColumn("rank", place).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", place)
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
