@@ -63,6 +63,7 @@ class ChunkEncoder:
         both, a, b, gap = (self.tokenizer.encode(p, add_special_tokens=False).ids for p in probe)
         if both != a + b or gap:
             raise ValueError("the tokenizer must drop white space between words")
+        self.zero, = self.tokenizer.encode("0", add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes, bool]] = {}
         self.held = 0
@@ -70,10 +71,22 @@ class ChunkEncoder:
         self.tokens = None if self.tokenizer.decoder else [self.tokenizer.id_to_token(i) for i in range(size)]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encodes the words that are not remembered."""
-        new = list(words - self.words.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        """Encodes the words that are not remembered.
+
+        Words go to the tokenizer many at a time, with the word ``0`` between
+        them, and those that contain a 0 themselves go alone: most of the cost
+        of a short text is the call."""
+        new = words.difference(self.words)
+        alone = [w for w in new if b"0" in w]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)
+        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(alone, found))
+        rest = list(new.difference(alone))
+        if rest:
+            joined, = self.tokenizer.encode_batch_fast([b" 0 ".join(rest).decode()], add_special_tokens=False)
+            ids = np.array(joined.ids, "<u4")
+            ends = (4 * np.append(np.flatnonzero(ids == self.zero), len(ids))).tolist()
+            raw = ids.tobytes()
+            self.words.update((w, raw[a:b]) for w, a, b in zip(rest, [0, *(e + 4 for e in ends)], ends))
 
     @staticmethod
     def parts(chunk: bytes) -> tuple[bytes, list[bytes], bytes, bool]:
@@ -94,7 +107,7 @@ class ChunkEncoder:
             self.chunks, self.held = {}, 0
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-        new = {c: self.parts(c) for c in set().union(*cuts) - self.chunks.keys()}
+        new = {c: self.parts(c) for c in set().union(*cuts).difference(self.chunks)}
         self.learn({w for _, words, _, _ in new.values() for w in words})
         for chunk, (head, words, tail, spaced) in new.items():
             ids = b"".join(map(self.words.__getitem__, words))

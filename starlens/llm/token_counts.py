@@ -66,7 +66,7 @@ class TokenCounter:
         pieces = [PIECE.findall(t) if ok else [] for t, ok in zip(texts, direct)]
         if len(self.merged) > len(self.whole) + REMEMBERED:
             self.merged = dict(self.whole)
-        rest = list(set().union(*pieces) - self.merged.keys())
+        rest = list(set().union(*pieces).difference(self.merged))
         self.merged.update((p, len(e.ids)) for p, e in
                            zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
         size = self.merged.__getitem__
