@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starlens.llm.arrow_rows import map_texts
+from starlens.llm.arrow_rows import blocks, map_texts
 from starlens.llm.fitted_sample import fit_on_sample
 from starlens.llm.hashed_text import SPACE_BYTE, runs, scramble, span_hashes, text_bytes
 
@@ -47,6 +47,16 @@ def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return doc, pairs & ((1 << bits) - 1), counts / size[doc]
 
 
+def sample_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``features`` of many texts, a block at a time, as memory for a block is many times its text."""
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+    for lo, hi in blocks(texts):
+        doc, bucket, value = features(texts.slice(lo, hi - lo), bits)
+        found.append(((doc + lo).astype(np.int32), bucket.astype(np.int32), value.astype(np.float32)))
+    doc, bucket, value = map(np.concatenate, zip(*found))
+    return doc, bucket, value
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
@@ -70,7 +80,7 @@ class GradeModel:
         cuts = max(len(grades) - 1, 0)
         if not cuts:
             return cls(grades, np.zeros(1 << bits), np.zeros(0), bits)
-        doc, bucket, value = features(texts, bits)
+        doc, bucket, value = sample_features(texts, bits)
         above = [np.clip((y > k).mean(), 1e-3, 1 - 1e-3) for k in range(cuts)]
         first = np.log((1 - np.array(above)) / np.array(above))
         gaps = np.log(np.maximum(np.diff(first), 1e-2))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starlens.llm.arrow_rows import map_texts
+from starlens.llm.arrow_rows import blocks, map_texts
 from starlens.llm.fitted_sample import fit_on_sample
 from starlens.llm.hashed_text import WORD_BYTE, pairs, runs, span_hashes, text_bytes
 
@@ -30,6 +30,14 @@ def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << bits) - 1), np.searchsorted(keys, np.arange(len(texts) + 1) << bits)
 
 
+def sample_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """``features`` of many texts, a block at a time, as memory for a block is many times its text."""
+    found = [features(texts.slice(lo, hi - lo), bits) for lo, hi in blocks(texts)]
+    sizes = np.concatenate([np.diff(begin) for _, begin in found] or [np.zeros(0, np.int64)])
+    buckets = np.concatenate([bucket.astype(np.int32) for bucket, _ in found] or [np.zeros(0, np.int32)])
+    return buckets, np.concatenate(([0], np.cumsum(sizes)))
+
+
 def sigmoid(x: float | np.ndarray) -> float | np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
@@ -47,7 +55,7 @@ class SparseModel:
     def fit(cls, texts: pa.Array, labels: list[int], bits: int = 18, alpha: float = 2.0, beta: float = 1.0,
             l1: float = 12.0, l2: float = 0.1, epochs: int = 10) -> SparseModel:
         """FTRL-proximal over the texts in shuffled order. The intercept is not shrunk."""
-        bucket, begin = features(texts, bits)
+        bucket, begin = sample_features(texts, bits)
         z, n = np.zeros(1 << bits), np.zeros(1 << bits)
         z0 = n0 = 0.0
 
