@@ -18,17 +18,14 @@ def pivot_wide(
     key: str,
     value: str,
     columns: Mapping[object, str],
-    max_columns: int = 1000,
 ) -> DataFrame:
     """One row per ``row`` value and one column per entry of ``columns``
     (key value -> column name), NULL where there is no row.
 
-    The column list is passed explicitly and bounded, so Spark need not
-    collect the key values. Two rows for one cell raise ``DuplicateCellError``
+    The column list is passed explicitly, so Spark need not collect the key
+    values. Two rows for one cell raise ``DuplicateCellError``
     instead of being silently aggregated.
     """
-    if len(columns) > max_columns:
-        raise ValueError(f"{len(columns)} columns exceed max_columns={max_columns}")
     dup = df.groupBy(row, key).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateCellError(f"two rows for cell ({dup[0][row]}, {dup[0][key]})")

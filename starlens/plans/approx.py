@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.heavy_hitters import frequent_values
 from starlens.plans import inputs
 
 
@@ -22,12 +21,23 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.
     )
 
 
+def frequent_movies(ratings: DataFrame, min_share: float, tracked: int = 10_000) -> DataFrame:
+    """Movies with an estimated count of at least ``min_share`` of the rows that have one.
+
+    One aggregate with a frequent-items sketch of ``tracked`` counters per task; an
+    estimate is off by a few rows in ``tracked`` at most. ``1 / min_share`` movies qualify at most."""
+    found = ratings.where("movie_id IS NOT NULL").agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(movie_id, {round(1 / min_share)}, {tracked})").alias("top"))
+    return found.select("total", F.explode("top").alias("t")).where(
+        F.col("t.count") >= F.lit(min_share) * F.col("total")).select(F.col("t.item").alias("movie_id"), F.col("t.count").alias("n"))
+
+
 def approx_top_movies(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``min_share`` of the raw snapshot's rated rows
-    (repeats counted), found with Misra-Gries summaries and counted exactly.
-    At most 1 / min_share movies qualify (100 for the default)."""
-    r = inputs.ratings(spark, tables_dir).select("movie_id")
-    return frequent_values(r, "movie_id", min_share).select("movie_id", "n")
+    """Movies holding about ``min_share`` or more of the raw snapshot's rated rows
+    (repeats counted), with their estimated counts. Asks for a tenth less than
+    ``min_share``, so that no movie above it is missed by an estimate that is low."""
+    return frequent_movies(inputs.ratings(spark, tables_dir).select("movie_id"), 0.9 * min_share).orderBy(
+        F.desc("n"), "movie_id").limit(round(1 / min_share))
 
 
 def approx_rating_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

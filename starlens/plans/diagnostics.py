@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlens.operators.topk import top_k
 from starlens.plans import inputs
 from starlens.plans.model import global_mean, movie_stats, shrunk
-from starlens.workspace import publish
+from starlens.workspace import publish, publishes
 
 
 def _effects(spark: SparkSession, tables_dir: str, lam: float) -> DataFrame:
@@ -59,6 +59,7 @@ def shrinkage_comparison(spark: SparkSession, tables_dir: str, lam: float = 3.0)
     )
 
 
+@publishes
 def movie_effects_with_titles(
     spark: SparkSession, tables_dir: str, lam: float = 3.0, out_dir: str | None = None
 ) -> DataFrame:

@@ -128,14 +128,15 @@ def popular_movie_matrix_wide(
     spark: SparkSession, tables_dir: str, lo: int = 34, hi: int = 38, k: int = 5
 ) -> DataFrame:
     """The popular-movie cells as a wide table: one row per user of the range
-    who rated one of them, one column per movie named by its title, NULL where
-    the user did not rate it. Columns follow the movies' rank, then id."""
+    who rated one of them, one column per movie that any of them rated, named
+    by its title, NULL where the user did not rate it. Columns follow the movies' rank, then id."""
     clean = inputs.clean(spark, tables_dir)
     top = most_rated(clean, k)
     movies = inputs.movies(spark, tables_dir).select("movie_id", "title")
-    listed = top.join(movies, "movie_id", "left").orderBy("rank", "movie_id").limit(1001).collect()
-    names = column_names([(r["movie_id"], r["title"]) for r in listed])
     cells = popular_cells(inputs.rated(spark, tables_dir), clean, lo, hi, k)
+    listed = (top.join(cells.select("movie_id").distinct(), "movie_id", "left_semi")
+              .join(movies, "movie_id", "left").orderBy("rank", "movie_id").collect())
+    names = column_names([(r["movie_id"], r["title"]) for r in listed])
     return pivot_wide(cells, "user_id", "movie_id", "rating", names).orderBy("user_id")
 
 

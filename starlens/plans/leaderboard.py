@@ -10,7 +10,7 @@ from starlens.functions.columns import bin_index
 from starlens.plans.model import fit_baseline
 from starlens.plans.splits import Splits, study_splits
 from starlens.plans.tuning import GRID, best_lambda as _best, grid_errors, lambda_curve, mark_best
-from starlens.workspace import Workspace, publish
+from starlens.workspace import Workspace, publish, publishes
 
 METHODS = {
     1: "Just the average",
@@ -29,12 +29,14 @@ def rmse_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_errors(s.train, s.test, movie_user_lambdas=[0.0]).select("n", "n_unscored", "rmse")
 
 
+@publishes
 def sweep_movie_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie-effect model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
     return publish(lambda_curve(s.train, s.test, ("movie",), GRID), out_dir, "movie_lambda_curve")
 
 
+@publishes
 def sweep_movie_user_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie + user model at every lambda of the grid."""
     s = study_splits(spark, tables_dir)
@@ -46,6 +48,7 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _best(sweep_movie_user_lambda(spark, tables_dir))
 
 
+@publishes
 def final_validation_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit on dev at every lambda and score validation; best row marked.
     The lambda is chosen on validation itself, so its rmse is optimistic."""
@@ -121,6 +124,7 @@ def leaderboard_rows(errs: DataFrame) -> DataFrame:
     return out.orderBy("step")
 
 
+@publishes
 def model_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six labelled error rows comparing the baselines, in order."""
     ws = Workspace(spark)
@@ -155,7 +159,7 @@ def error_by_user_activity(spark: SparkSession, tables_dir: str, bins: int = 10)
     train, test = s.train, s.test
     activity = train.groupBy("user_id").agg(F.count("*").alias("n_u"))
     bounds = activity.agg(F.min(F.log10("n_u")).alias("lo"), F.max(F.log10("n_u")).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = bounds["lo"] or 0.0, bounds["hi"] or 0.0  # no user has a rating in an empty train set
     width = (hi - lo) / bins
     banded = test.join(activity, "user_id").withColumn(
         "band", bin_index(F.log10("n_u"), F.lit(lo), F.lit(hi), bins))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.split import label_holdout, stratified_holdout as _holdout, warm
 from starlens.plans import inputs
-from starlens.workspace import Workspace, publish
+from starlens.workspace import Workspace, publish, publishes
 
 SIX = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
@@ -73,6 +73,7 @@ def stratified_holdout(spark: SparkSession, tables_dir: str, p: float = 0.1, see
         "user_id", "movie_id", "rating", "stratum", "held")
 
 
+@publishes
 def split_dev_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every rated row once, flagged in_validation. With ``out_dir`` it
     writes the ``dev`` and ``validation`` tables; the same seed gives the
@@ -83,6 +84,7 @@ def split_dev_validation(spark: SparkSession, tables_dir: str, out_dir: str | No
     return s.outer.select(*SIX, warm(s.outer).alias("in_validation"))
 
 
+@publishes
 def split_train_test(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and test rows of dev, flagged in_test; cold held rows dropped.
     With ``out_dir`` it writes the ``train`` and ``test`` tables."""

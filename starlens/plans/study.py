@@ -60,10 +60,9 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, outer=OUTER, i
 def movie_rating_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the study and return its leaderboard.
 
-    Without ``out_dir`` the tables go to a folder under the session's shared
-    checkpoint folder named after the inputs and seeds, so that reruns resume.
+    The tables go to a folder named after the inputs and seeds, below ``out_dir`` or
+    the session's shared folder, so that reruns resume and changed inputs start afresh.
     """
-    if out_dir is None:
-        out_dir = f"{shared_dir(spark)}/movie_rating_study-{input_fingerprint(tables_dir, OUTER, INNER, GRID)}"
-    ws = run_study(spark, tables_dir, out_dir)
+    name = f"movie_rating_study-{input_fingerprint(spark, tables_dir, OUTER, INNER, GRID)}"
+    ws = run_study(spark, tables_dir, f"{(out_dir or shared_dir(spark)).rstrip('/')}/{name}")
     return ws.read("leaderboard").orderBy("step")

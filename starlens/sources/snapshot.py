@@ -60,7 +60,7 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     r = ratings.select(*RATING_COLUMNS)
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)
 
     row_level = ["null_movie_id", "null_rating", "null_rated_at", "zero_rated_at", "off_scale"]
     row_issues = r.agg(
@@ -88,7 +88,8 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.lit("repeated_pair").alias("issue"),
         F.coalesce(F.sum(F.when(F.col("movie_id").isNotNull(), F.col("c") - 1)), F.lit(0))
         .cast("bigint").alias("n"))
-    unknown = r.filter(F.col("movie_id").isNotNull()).join(
-        movies.select("movie_id"), "movie_id", "left_anti").agg(
-        F.lit("unknown_movie").alias("issue"), F.count("*").cast("bigint").alias("n"))
+    # Counted per movie first, so a popular movie is one row in the join.
+    per_movie = r.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count("*").alias("c"))
+    unknown = per_movie.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
+        F.lit("unknown_movie").alias("issue"), F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
     return row_issues.unionByName(repeated_row).unionByName(repeated_pair).unionByName(unknown)

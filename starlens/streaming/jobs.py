@@ -19,8 +19,10 @@ from starlens.streaming.source import read_stream
 from starlens.workspace import Workspace, input_fingerprint, read_table, shared_dir, table_path
 
 
-def _root(spark: SparkSession, tables_dir: str, job: str) -> str:
-    return f"{shared_dir(spark)}/{job}-{input_fingerprint(tables_dir, job)}"
+def _root(spark: SparkSession, tables_dir: str, job: str, fixed: tuple[str, ...] = ()) -> str:
+    """The job's folder, named after its source path and the files of its ``fixed``
+    inputs. New files of the streamed table continue the stream."""
+    return f"{shared_dir(spark)}/{job}-{input_fingerprint(spark, tables_dir, job, tables=fixed)}"
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigg
 def stream_delivery_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Latest rating per (user_id, movie_id) after streaming all deliveries
     into the clean snapshot."""
-    ingest = DeliveryIngest(spark, root or _root(spark, tables_dir, "stream_delivery_ingest"))
+    ingest = DeliveryIngest(spark, root or _root(spark, tables_dir, "stream_delivery_ingest", ("ratings",)))
     ingest.start_from(inputs.clean(spark, tables_dir))
     lines = _stream(spark, tables_dir, "rating_lines").select("line_id", "file_name", "received_at", "line")
     ingest.run(lines).awaitTermination()
@@ -56,7 +58,7 @@ def stream_global_mean(spark: SparkSession, tables_dir: str, root: str | None =
 def stream_delivery_rmse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per delivery file: scored and cold lines and rmse of the fixed
     snapshot model (lambda 0)."""
-    root = root or _root(spark, tables_dir, "stream_delivery_rmse")
+    root = root or _root(spark, tables_dir, "stream_delivery_rmse", ("ratings",))
     ws = Workspace(spark, f"{root}/model", resume=True)
     clean = ws.table("clean", lambda: inputs.clean(spark, tables_dir))
     model = fit_baseline(clean, ("movie", "user"), 0.0)

@@ -9,9 +9,11 @@ with column pruning and filter pushdown, which an in-memory cache does not give.
 from __future__ import annotations
 
 import hashlib
-import os
+import inspect
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,27 +45,61 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def input_fingerprint(tables_dir: str, *params: object) -> str:
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every file at or below ``path``, in
+    order, from the file system that holds it; nothing if there is none."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, *params: object, tables: tuple[str, ...] = TABLES) -> str:
     """A short id for a job run over given inputs and parameters.
 
-    It includes the library version and the size and modification time of
-    each input table, so a job that restarts over the same inputs finds the
-    tables it already wrote, and a job over changed inputs, or a newer
-    version of the library, starts afresh.
+    It includes the library version, the folder's full path and the files of the
+    named tables, so a job that restarts over the same inputs finds the tables
+    it already wrote, and a job over changed inputs, or a newer version
+    of the library, starts afresh. A streamed table is left out of ``tables``: its
+    new files continue the stream.
     """
     from starlens import __version__
 
-    h = hashlib.sha1(f"{__version__}:{os.path.abspath(tables_dir)}".encode())
-    for name in TABLES:
-        p = table_path(tables_dir, name)
-        try:
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            h.update(f"{name}:absent".encode())
-    for p in params:
-        h.update(repr(p).encode())
-    return h.hexdigest()[:16]
+    hpath, fs = _fs(spark, tables_dir)
+    seen = [__version__, str(fs.makeQualified(hpath)), *map(repr, params)]
+    for name in tables:
+        seen += [name, *files_below(spark, table_path(tables_dir, name))]
+    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:16]
+
+
+def publishes(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Gives each set of inputs and parameters of a job an output folder of its own.
+
+    The job's named tables go to ``<out_dir>/<id>/``, with the id of
+    ``input_fingerprint``: the same call finds its tables complete, and a call over
+    changed inputs or with other parameters writes new ones. Without ``out_dir``
+    they go to a fresh folder under the session's shared folder.
+    """
+    shape = inspect.signature(job)
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        call = shape.bind(*args, **kwargs)
+        call.apply_defaults()
+        given = call.arguments
+        spark, tables_dir, out_dir = given["spark"], given["tables_dir"], given["out_dir"]
+        if out_dir is None:
+            given["out_dir"] = f"{shared_dir(spark)}/published-{uuid.uuid4().hex[:12]}"
+        else:
+            params = {k: v for k, v in given.items() if k not in ("spark", "tables_dir", "out_dir")}
+            given["out_dir"] = f"{out_dir.rstrip('/')}/{input_fingerprint(spark, tables_dir, params)}"
+        return job(*call.args, **call.kwargs)
+
+    return run
 
 
 def _is_complete(spark: SparkSession, path: str) -> bool:

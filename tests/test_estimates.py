@@ -96,12 +96,13 @@ def test_study_resumes_from_written_tables(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "study")
     first = [tuple(r) for r in movie_rating_study(spark, sf001, out).collect()]
     assert [r[0] for r in first] == [1, 2, 3, 4, 5, 6]
-    written = Workspace(spark, out, resume=True)
+    tables, = [os.path.join(out, name) for name in os.listdir(out)]
+    written = Workspace(spark, tables, resume=True)
     for name in ("dev", "train", "test", "validation", "errors", "leaderboard", "movie_lambda_curve"):
         assert written.exists(name)
     # a stop after the splits: the later tables are missing, the rest is reused
     for name in ("errors", "leaderboard", "validation_lambda_curve"):
-        shutil.rmtree(os.path.join(out, name))
+        shutil.rmtree(os.path.join(tables, name))
     again = [tuple(r) for r in movie_rating_study(spark, sf001, out).collect()]
     assert again == first
     assert again == [tuple(r) for r in movie_rating_study(spark, sf001).collect()]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators.groups import filter_by_group_size
-from starlens.operators.heavy_hitters import frequent_values, heavy_hitter_candidates
+from starlens.plans.approx import frequent_movies
 from starlens.operators.histogram import histogram
 from starlens.operators.pivot import DuplicateCellError, pivot_wide
 from starlens.operators.sampling import sample_keys
@@ -86,10 +86,9 @@ def test_heavy_hitters_find_every_frequent_value(spark):
         F.when(F.col("id") % 100 < 30, 0)
         .when(F.col("id") % 100 < 45, F.col("id") % 3 + 1)
         .otherwise(F.col("id") + 1000).cast("bigint").alias("movie_id")).repartition(6)
-    cands = {r["movie_id"] for r in heavy_hitter_candidates(df, "movie_id", 20).collect()}
-    assert {0, 1, 2, 3} <= cands
-    got = {r["movie_id"]: r["n"] for r in frequent_values(df, "movie_id", 0.01).collect()}
-    assert got == {0: 6000, 1: 1000, 2: 1000, 3: 1000}
+    got = {r["movie_id"]: r["n"] for r in frequent_movies(df, 0.01).collect()}
+    assert got.keys() == {0, 1, 2, 3}
+    assert all(abs(got[k] - v) <= n / 1000 for k, v in {0: 6000, 1: 1000, 2: 1000, 3: 1000}.items())
 
 
 def test_mark_best_picks_smallest_lambda_on_tie(spark):

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import os
 
+from starlens.plans.diagnostics import movie_effects_with_titles
 from starlens.plans.leaderboard import model_leaderboard
 from starlens.plans.splits import split_dev_validation
-from starlens.plans.tables import load_movies, merge_rating_deliveries
+from starlens.plans.tables import clean_ratings, load_movies, merge_rating_deliveries
+from starlens.workspace import input_fingerprint
 
 
 def rows(spark, path):
@@ -15,20 +17,45 @@ def rows(spark, path):
 
 
 def test_jobs_write_their_tables(spark, sf001, tmp_path):
-    out = str(tmp_path)
-    movies = load_movies(spark, sf001, out).count()
+    given = str(tmp_path)
+    movies = load_movies(spark, sf001, given).count()
+    out, = [os.path.join(given, name) for name in os.listdir(given)]
     assert movies == spark.read.parquet(os.path.join(out, "movies")).count()
     assert spark.read.parquet(os.path.join(out, "rejected_movie_lines")).columns == ["line_id", "line"]
     first = rows(spark, os.path.join(out, "movies"))
-    merge_rating_deliveries(spark, sf001, out)
+    merge_rating_deliveries(spark, sf001, given)
     merged = rows(spark, os.path.join(out, "merged_ratings"))
-    merge_rating_deliveries(spark, sf001, out).count()
+    merge_rating_deliveries(spark, sf001, given).count()
     assert rows(spark, os.path.join(out, "merged_ratings")) == merged
-    split_dev_validation(spark, sf001, out).count()
+    split_dev_validation(spark, sf001, given).count()
     dev, val = rows(spark, os.path.join(out, "dev")), rows(spark, os.path.join(out, "validation"))
-    split_dev_validation(spark, sf001, out).count()
+    split_dev_validation(spark, sf001, given).count()
     assert rows(spark, os.path.join(out, "dev")) == dev and rows(spark, os.path.join(out, "validation")) == val
-    model_leaderboard(spark, sf001, out).count()
+    model_leaderboard(spark, sf001, given).count()
     assert len(rows(spark, os.path.join(out, "leaderboard"))) == 6
-    load_movies(spark, sf001, out)
+    load_movies(spark, sf001, given)
     assert rows(spark, os.path.join(out, "movies")) == first
+
+
+def test_changed_inputs_give_new_tables(spark, sf001, sf01, tmp_path):
+    out = str(tmp_path)
+    small, large = (clean_ratings(spark, tables, out).count() for tables in (sf001, sf01))
+    assert small == clean_ratings(spark, sf001).count() < large == clean_ratings(spark, sf01).count()
+
+
+def test_parameters_give_new_tables(spark, sf001, tmp_path):
+    low, high = (movie_effects_with_titles(spark, sf001, lam=lam, out_dir=str(tmp_path)).agg({"b_i": "max"}).first()[0]
+                 for lam in (0.5, 50.0))
+    assert low > high
+
+
+def test_fingerprint_sees_files_in_subfolders(spark, tmp_path):
+    table = tmp_path / "ratings.parquet" / "day=1"
+    table.mkdir(parents=True)
+    (table / "a").write_text("x")
+    first = input_fingerprint(spark, str(tmp_path))
+    assert input_fingerprint(spark, str(tmp_path)) == first
+    streamed = input_fingerprint(spark, str(tmp_path), tables=())
+    (table / "b").write_text("y")
+    assert input_fingerprint(spark, str(tmp_path)) != first
+    assert input_fingerprint(spark, str(tmp_path), tables=()) == streamed
