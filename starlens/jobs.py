@@ -11,6 +11,7 @@ from starlens.plans import (
     approx,
     deliveries,
     diagnostics,
+    drift,
     explore,
     fits,
     leaderboard,
@@ -25,7 +26,7 @@ from starlens.streaming import jobs as streaming
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [tables, explore, fits, diagnostics, splits, leaderboard, deliveries, recommend, study,
-            approx, least_squares, streaming]
+            approx, least_squares, drift, streaming]
 
 
 def all_jobs() -> dict[str, Job]:

@@ -5,7 +5,7 @@ clean AS (
     SELECT *, row_number() OVER (
         PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
     FROM ratings
-    WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rating >= 0.5 AND rating <= 5)
+    WHERE movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2))
   WHERE rn = 1
 ),
 movie_cut AS (

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import half_star, in_star_range
+from starlens.functions.columns import half_star
 from starlens.operators.latest import latest_per_key, nulls_oldest
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
+def _valid() -> Column:
+    return F.col("movie_id").isNotNull() & F.coalesce(half_star("rating"), F.lit(False))
+
+
 def valid_rating_rows(ratings: DataFrame) -> DataFrame:
-    """Rows with a movie, and a rating from 0.5 to 5 inclusive."""
-    return ratings.filter(F.col("movie_id").isNotNull() & in_star_range("rating"))
+    """Rows with a movie, and a rating that is one of 0.5, 1, ..., 5."""
+    return ratings.filter(_valid())
 
 
 def rejected_rating_rows(ratings: DataFrame) -> DataFrame:
     """The complement of ``valid_rating_rows``: rows that cleaning drops."""
-    return ratings.filter(~(F.col("movie_id").isNotNull() & in_star_range("rating")))
+    return ratings.filter(~_valid())
 
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
