@@ -22,7 +22,7 @@ from starlens.llm.token_counts import load_tokenizer
 WINDOW = 16
 CHUNK_BITS = 9
 REMEMBERED_BYTES = 48 << 20
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 SPACES = b"\t\n\v\f\r "
 
 
