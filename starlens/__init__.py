@@ -8,4 +8,4 @@ models and movies, and keeps tables current from streamed rating deliveries.
 """
 
 __all__ = ["__version__"]
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -6,26 +6,26 @@ stratum, rows are ordered by a seeded md5 of their key and the first
 so the same rows are held under any partitioning or row order.
 
 A window over a whole stratum would sort up to a quarter of the data in one
-task. Instead the hash's first hex digits name a bucket: one aggregate counts
-rows per (stratum, bucket), running totals over that small table find the
-single bucket per stratum that holds the cut, and only rows of that bucket are
-ranked. All other rows are decided by comparing their bucket with the cut.
+task. Instead only the last held row of each stratum is looked up: one aggregate
+counts rows per (stratum, first hash digits), running totals over that small
+table name the bucket with the cut, and that bucket is cut again by further
+digits until it is small enough to rank. Whether a row is held is then a plain
+comparison with at most four literals, so labels need no shuffle and no table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import seeded_hash
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75]
-_ROWS_PER_BUCKET = 65536
-_MAX_PREFIX = 5
+HASH_DIGITS = 32
+DIGITS_PER_CUT = 4
 
 
 def exact_quartiles(df: DataFrame, col: str = "rating") -> tuple[int, list[float] | None]:
@@ -52,18 +52,33 @@ def stratum_of(col: str | Column, q: Sequence[float]) -> Column:
     return s.cast("int")
 
 
-def _prefix_length(n: int) -> int:
-    if n <= _ROWS_PER_BUCKET:
-        return 1
-    return max(1, min(_MAX_PREFIX, math.ceil(math.log(n / _ROWS_PER_BUCKET, 16))))
-
-
 def _by_stratum(values: dict[int, object], default: object) -> Column:
-    expr = None
+    expr = F.lit(default)
     for s, v in values.items():
-        expr = (F.when(F.col("stratum") == s, F.lit(v)) if expr is None
-                else expr.when(F.col("stratum") == s, F.lit(v)))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+        expr = F.when(F.col("stratum") == s, v).otherwise(expr)
+    return expr
+
+
+def _last_held(x: DataFrame, p: float, keys: Sequence[str], bucket_rows: int) -> list[Row]:
+    """Per stratum, the hash and key of the last held row. ``x`` has stratum and _h."""
+    upto = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    take = F.ceil(F.lit(Decimal(str(p))) * F.sum("c").over(Window.partitionBy("stratum"))).cast("bigint")
+    for digits in range(DIGITS_PER_CUT, HASH_DIGITS + 1, DIGITS_PER_CUT):
+        bucket = F.substring("_h", 1, digits)
+        counts = x.groupBy("stratum", bucket.alias("_b")).agg(F.count("*").alias("c"))
+        before = F.col("upto") - F.col("c")
+        cuts = (
+            counts.withColumn("upto", F.sum("c").over(upto)).withColumn("take", take)
+            .filter((before < F.col("take")) & (F.col("take") <= F.col("upto")))
+            .select("stratum", "_b", "c", (F.col("take") - before).alias("rest"))
+            .collect()
+        )
+        x = x.filter(bucket == _by_stratum({r["stratum"]: r["_b"] for r in cuts}, None))
+        take = _by_stratum({r["stratum"]: r["rest"] for r in cuts}, None)
+        if all(r["c"] <= bucket_rows for r in cuts):
+            break
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", *keys))
+    return x.withColumn("_place", place).filter(F.col("_place") == take).select("stratum", "_h", *keys).collect()
 
 
 def stratified_holdout(
@@ -72,44 +87,28 @@ def stratified_holdout(
     seed: int,
     keys: Sequence[str] = ("user_id", "movie_id"),
     value: str = "rating",
+    bucket_rows: int = 1_000_000,
 ) -> DataFrame:
     """All rows of ``df`` with ``stratum`` and ``held``.
 
     Exactly ``ceil(p * n)`` rows of each stratum of n rows are held, with p
     taken as a decimal (``ceil(0.07 * 100)`` is 7). ``keys`` must be unique.
+    ``bucket_rows`` is the most rows that one task may rank. ``df`` is read
+    three times or more, so pass a written table if it is costly to compute.
     """
     n, q = exact_quartiles(df, value)
     if n == 0:
         return df.withColumn("stratum", F.lit(None).cast("int")).withColumn(
             "held", F.lit(None).cast("boolean"))
-    width = _prefix_length(n)
-    x = (
-        df.withColumn("stratum", stratum_of(value, q))
-        .withColumn("_h", seeded_hash(seed, *keys))
-        .withColumn("_b", F.substring("_h", 1, width))
-    )
-    # one small row per (stratum, bucket); running totals find the cut bucket
-    counts = x.groupBy("stratum", "_b").agg(F.count("*").alias("c"))
-    upto = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("stratum")
-    take = F.ceil(F.lit(Decimal(str(p))) * F.sum("c").over(whole)).cast("bigint")
-    cuts = (
-        counts.withColumn("cum", F.sum("c").over(upto))
-        .withColumn("take", take)
-        .filter((F.col("cum") - F.col("c") < F.col("take")) & (F.col("take") <= F.col("cum")))
-        .select("stratum", "_b", (F.col("take") - (F.col("cum") - F.col("c"))).alias("rest"))
-        .collect()
-    )
-    cut_bucket = _by_stratum({r["stratum"]: r["_b"] for r in cuts}, "")
-    cut_rest = _by_stratum({r["stratum"]: int(r["rest"]) for r in cuts}, 0)
-
-    outside = x.filter(F.col("_b") != cut_bucket).withColumn("held", F.col("_b") < cut_bucket)
-    ranked = Window.partitionBy("stratum").orderBy("_h", *keys)
-    inside = (
-        x.filter(F.col("_b") == cut_bucket)
-        .withColumn("held", F.row_number().over(ranked) <= cut_rest)
-    )
-    return outside.unionByName(inside).drop("_h", "_b")
+    labelled = df.withColumn("stratum", stratum_of(value, q))
+    hashed = seeded_hash(seed, *keys)
+    last = _last_held(labelled.select("stratum", hashed.alias("_h"), *keys), p, keys, bucket_rows)
+
+    def up_to(cut: Row) -> Column:
+        end = [F.lit(cut[k]).cast(df.schema[k].dataType).alias(k) for k in keys]
+        return F.struct(hashed.alias("_h"), *keys) <= F.struct(F.lit(cut["_h"]).alias("_h"), *end)
+
+    return labelled.withColumn("held", _by_stratum({r["stratum"]: up_to(r) for r in last}, False))
 
 
 def label_holdout(
@@ -121,7 +120,7 @@ def label_holdout(
     user: str = "user_id",
     item: str = "movie_id",
     stage: Callable[[DataFrame, str], DataFrame] | None = None,
-    name: str = "holdout_labels",
+    name: str = "held_rows",
 ) -> DataFrame:
     """``stratified_holdout`` plus ``user_seen`` and ``movie_seen``.
 
@@ -129,15 +128,10 @@ def label_holdout(
     unheld rows; the check runs once, before any row could be returned.
     Unheld rows are seen by definition.
 
-    With ``stage(df, name)`` the labels are written once as table ``name``
-    (so the hash ranking is not repeated for the three branches that read
-    them) and only the held rows, a share p of the input, are written again
-    with their flags as ``name + '_held'``. The result is the union of the
-    unheld labels and that small table; the bulk of the rows is written once.
+    With ``stage(df, name)`` only the held rows, a share p of the input, are
+    written with their flags; the unheld rows are read from ``df`` itself.
     """
     labelled = stratified_holdout(df, p, seed, keys, value)
-    if stage is not None:
-        labelled = stage(labelled, name)
     rest = labelled.filter(~F.col("held"))
     users = rest.select(user).distinct().withColumn("user_seen", F.lit(True))
     items = rest.select(item).distinct().withColumn("movie_seen", F.lit(True))
@@ -148,7 +142,7 @@ def label_holdout(
         .fillna(False, subset=["user_seen", "movie_seen"])
     )
     if stage is not None:
-        held = stage(held, f"{name}_held")
+        held = stage(held, name)
     rest = rest.withColumn("user_seen", F.lit(True)).withColumn("movie_seen", F.lit(True))
     return rest.unionByName(held)
 

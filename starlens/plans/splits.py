@@ -7,15 +7,14 @@ inner: 20% of dev (seed 2) held for testing. Such cold rows are dropped.
 The inner split has its own seed: with one seed the rows the outer split
 returned have the lowest hashes and would all be held again.
 
-Each split's labels are written once to the job's workspace (and its held
-rows once more with their seen flags), so the many queries over dev,
-validation, train and test read them instead of recomputing the hash
-ranking, and the lineage is cut.
+Each split is made when it is first asked for. Only its held rows are written,
+with their seen flags; all other rows are read from the split's input.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,47 +23,68 @@ from starlens.operators.split import label_holdout, stratified_holdout as _holdo
 from starlens.plans import inputs
 from starlens.workspace import Workspace, publish, publishes
 
-SIX = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
 INNER = (0.2, 2)
 
 
-@dataclass
 class Splits:
-    """Labelled rows of both holdouts (columns of the rated table plus
-    stratum, held, user_seen, movie_seen)."""
+    """Both holdouts of a written table of ratings, and their four parts.
 
-    outer: DataFrame
-    inner: DataFrame
+    ``outer`` and ``inner`` have the table's columns plus stratum, held, user_seen
+    and movie_seen. With ``write_parts`` the parts are written as tables of the
+    workspace, and every later step reads those.
+    """
 
-    @property
+    def __init__(self, ratings: DataFrame, ws: Workspace, outer=OUTER, inner=INNER, write_parts: bool = False):
+        self.ratings = ratings
+        self.ws = ws
+        self.shares = {"outer": outer, "inner": inner}
+        self.write_parts = write_parts
+
+    def _label(self, df: DataFrame, name: str) -> DataFrame:
+        share, seed = self.shares[name]
+        return label_holdout(df, share, seed, stage=self.ws.stage, name=f"{name}_held")
+
+    def _part(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        def build() -> DataFrame:
+            return rows().select(*self.ratings.columns)
+
+        return self.ws.table(name, build) if self.write_parts else build()
+
+    @cached_property
+    def outer(self) -> DataFrame:
+        return self._label(self.ratings, "outer")
+
+    @cached_property
+    def inner(self) -> DataFrame:
+        return self._label(self.dev, "inner")
+
+    @cached_property
     def dev(self) -> DataFrame:
-        return self.outer.filter(~warm(self.outer)).select(*SIX)
+        return self._part("dev", lambda: self.outer.filter(~warm(self.outer)))
 
-    @property
+    @cached_property
     def validation(self) -> DataFrame:
-        return self.outer.filter(warm(self.outer)).select(*SIX)
+        return self._part("validation", lambda: self.outer.filter(warm(self.outer)))
 
-    @property
+    @cached_property
     def train(self) -> DataFrame:
-        return self.inner.filter(~F.col("held")).select(*SIX)
+        return self._part("train", lambda: self.inner.filter(~F.col("held")))
 
-    @property
+    @cached_property
     def test(self) -> DataFrame:
-        return self.inner.filter(warm(self.inner)).select(*SIX)
+        return self._part("test", lambda: self.inner.filter(warm(self.inner)))
 
 
-def make_splits(rated: DataFrame, ws: Workspace, outer=OUTER, inner=INNER) -> Splits:
-    """Label and write both holdouts of a rated table."""
-    rated = ws.stage(rated, "rated")
-    outer_df = label_holdout(rated, outer[0], outer[1], stage=ws.stage, name="outer_labels")
-    dev = outer_df.filter(~warm(outer_df)).select(*SIX)
-    inner_df = label_holdout(dev, inner[0], inner[1], stage=ws.stage, name="inner_labels")
-    return Splits(outer_df, inner_df)
+def make_splits(ratings: DataFrame, ws: Workspace, outer=OUTER, inner=INNER) -> Splits:
+    """Both holdouts of ratings that are costly to compute: they are written first."""
+    return Splits(ws.stage(ratings, "ratings"), ws, outer, inner)
 
 
 def study_splits(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> Splits:
-    return make_splits(inputs.rated(spark, tables_dir), ws or Workspace(spark))
+    """Both holdouts of the clean ratings. Titles play no part in a split, so
+    they are joined only to the tables that show them."""
+    return make_splits(inputs.clean(spark, tables_dir), ws or Workspace(spark))
 
 
 def stratified_holdout(spark: SparkSession, tables_dir: str, p: float = 0.1, seed: int = 1) -> DataFrame:
@@ -73,26 +93,28 @@ def stratified_holdout(spark: SparkSession, tables_dir: str, p: float = 0.1, see
         "user_id", "movie_id", "rating", "stratum", "held")
 
 
+def _publish_parts(parts: dict[str, DataFrame], movies: DataFrame, out_dir: str | None, flag: str) -> DataFrame:
+    """Write two parts of a split with titles; all their rows, flagged if in the second."""
+    first, second = (publish(inputs.with_titles(df, movies), out_dir, name) for name, df in parts.items())
+    return first.withColumn(flag, F.lit(False)).unionByName(second.withColumn(flag, F.lit(True)))
+
+
 @publishes
 def split_dev_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every rated row once, flagged in_validation. With ``out_dir`` it
-    writes the ``dev`` and ``validation`` tables; the same seed gives the
-    same rows on every re-run."""
+    """Every rated row once, flagged in_validation. It writes the ``dev`` and
+    ``validation`` tables; the same seed gives the same rows on every re-run."""
     s = study_splits(spark, tables_dir)
-    publish(s.dev, out_dir, "dev")
-    publish(s.validation, out_dir, "validation")
-    return s.outer.select(*SIX, warm(s.outer).alias("in_validation"))
+    parts = {"dev": s.dev, "validation": s.validation}
+    return _publish_parts(parts, inputs.movies(spark, tables_dir), out_dir, "in_validation")
 
 
 @publishes
 def split_train_test(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and test rows of dev, flagged in_test; cold held rows dropped.
-    With ``out_dir`` it writes the ``train`` and ``test`` tables."""
+    It writes the ``train`` and ``test`` tables."""
     s = study_splits(spark, tables_dir)
-    publish(s.train, out_dir, "train")
-    publish(s.test, out_dir, "test")
-    kept = s.inner.filter(~F.col("held") | warm(s.inner))
-    return kept.select(*SIX, F.col("held").alias("in_test"))
+    parts = {"train": s.train, "test": s.test}
+    return _publish_parts(parts, inputs.movies(spark, tables_dir), out_dir, "in_test")
 
 
 def returned_cold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,10 +39,15 @@ def grid_errors(
     """Fit on ``fit`` and score ``score`` for every requested model.
 
     Returns one row per (model, lambda): model is 'mean', 'movie' or
-    'movie_user'; n is the number of scored rows, n_unscored the rows with
-    no prediction (unknown movie or user), rmse NULL when n_unscored > 0.
+    'movie_user'; n_fit is the number of fitted rows, n that of scored rows,
+    n_unscored the rows with no prediction (unknown movie or user), rmse NULL
+    when n_unscored > 0.
+
+    A row has no prediction for one penalty if it has none for any, so missing
+    ones are counted once per model. That leaves one running sum per penalty,
+    few enough for the aggregate to run as generated code.
     """
-    mu, _ = global_mean(fit)
+    mu, n_fit = global_mean(fit)
     mu_c = F.lit(mu).cast("double")
     stats = movie_stats(fit.select("movie_id", "rating")).select(
         "movie_id", "n_i", (F.col("t_i") - F.col("n_i") * mu_c).alias("s_i"))
@@ -60,30 +65,33 @@ def grid_errors(
     def b_i(l: float) -> Column:
         return F.col("s_i") / (F.col("n_i") + F.lit(float(l)))
 
-    specs: list[tuple[str, float | None, Column, Column]] = []
+    specs: list[tuple[str, float | None, Column]] = []
+    missing = {}
     if mean:
-        specs.append(("mean", None, mu_c, F.lit(False)))
-    for l in movie_lambdas:
-        specs.append(("movie", float(l), mu_c + b_i(l), F.col("n_i").isNull()))
-    for l in movie_user_lambdas:
-        b_u = F.col(f"u_{_lam(l)}") / (F.col("n_u") + F.lit(float(l)))
-        specs.append(("movie_user", float(l), mu_c + b_i(l) + b_u,
-                      F.col("n_i").isNull() | F.col("n_u").isNull()))
-
-    aggs = [F.count("*").alias("n")]
-    for k, (_, _, pred, missing) in enumerate(specs):
-        aggs.append(F.sum(F.when(missing | pred.isNull(), 1).otherwise(0)).alias(f"miss_{k}"))
-        aggs.append(F.avg(F.pow(F.col("rating") - pred, 2)).alias(f"mse_{k}"))
-    wide = x.agg(*aggs)
+        missing["mean"] = mu_c.isNull()
+        specs.append(("mean", None, mu_c))
+    if movie_lambdas:
+        missing["movie"] = F.col("n_i").isNull()
+        specs += [("movie", float(l), mu_c + b_i(l)) for l in movie_lambdas]
+    if movie_user_lambdas:
+        missing["movie_user"] = F.col("n_i").isNull() | F.col("n_u").isNull()
+        specs += [("movie_user", float(l), mu_c + b_i(l) + F.col(f"u_{_lam(l)}") / (F.col("n_u") + F.lit(float(l))))
+                  for l in movie_user_lambdas]
+
+    wide = x.agg(
+        F.count("*").alias("n"),
+        *[F.count_if(c).alias(f"missing_{model}") for model, c in missing.items()],
+        *[F.sum(F.pow(F.col("rating") - pred, 2)).alias(f"sse_{k}") for k, (_, _, pred) in enumerate(specs)])
     rows = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(lam).cast("double").alias("lambda"),
+            F.lit(n_fit).cast("bigint").alias("n_fit"),
             F.col("n").alias("n"),
-            F.coalesce(F.col(f"miss_{k}"), F.lit(0)).cast("bigint").alias("n_unscored"),
-            F.when(F.coalesce(F.col(f"miss_{k}"), F.lit(0)) == 0, F.sqrt(F.col(f"mse_{k}"))).alias("rmse"),
+            F.col(f"missing_{model}").alias("n_unscored"),
+            F.when(F.col(f"missing_{model}") == 0, F.sqrt(F.col(f"sse_{k}") / F.col("n"))).alias("rmse"),
         )
-        for k, (model, lam, _, _) in enumerate(specs)
+        for k, (model, lam, _) in enumerate(specs)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 

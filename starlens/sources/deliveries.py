@@ -61,21 +61,18 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless ``::`` rating file as ``(user_id, movie_id, rating, rated_at)``.
+    """Read headerless ``::`` rating files as lines for ``parse_rating_lines``.
 
-    Fields that are not plain numbers become NULL, so ``clean_ratings`` drops
-    those rows afterwards.
+    ``received_at`` is the time of the file; ``line_id`` is unique, but has gaps.
     """
-    parts = F.split(F.col("value"), "::", -1)
     return spark.read.text(path).select(
-        whole_number(F.get(parts, 0)).alias("user_id"),
-        whole_number(F.get(parts, 1)).alias("movie_id"),
-        decimal_text(F.get(parts, 2)).alias("rating"),
-        whole_number(F.get(parts, 3)).alias("rated_at"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
     )
 
 
-
 REJECTION_REASONS = [
     "empty_line",
     "field_count",

@@ -12,7 +12,7 @@ import hashlib
 import inspect
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,17 @@ def files_below(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str], *params: object) -> str:
+    """A short id of the library version, parameters, and every file at or below some paths."""
+    from starlens import __version__
+
+    seen = [__version__, *map(repr, params)]
+    for path in paths:
+        hpath, fs = _fs(spark, path)
+        seen += [str(fs.makeQualified(hpath)), *files_below(spark, path)]
+    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:16]
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, *params: object, tables: tuple[str, ...] = TABLES) -> str:
     """A short id for a job run over given inputs and parameters.
 
@@ -67,13 +78,9 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, *params: object, tab
     of the library, starts afresh. A streamed table is left out of ``tables``: its
     new files continue the stream.
     """
-    from starlens import __version__
-
     hpath, fs = _fs(spark, tables_dir)
-    seen = [__version__, str(fs.makeQualified(hpath)), *map(repr, params)]
-    for name in tables:
-        seen += [name, *files_below(spark, table_path(tables_dir, name))]
-    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:16]
+    folder = str(fs.makeQualified(hpath))
+    return fingerprint(spark, [table_path(tables_dir, name) for name in tables], folder, *params)
 
 
 def publishes(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from starlens.jobs import all_jobs
 from starlens.plans import inputs
 from starlens.plans.explore import ratings_of_user_range
-from starlens.plans.tuning import lambda_curve
+from starlens.plans.tuning import GRID, grid_errors, lambda_curve
 
 
 def physical(df) -> str:
@@ -41,3 +41,12 @@ def test_whole_grid_is_one_aggregate_over_the_scoring_rows(spark, sf001):
     clean = inputs.clean(spark, sf001)
     plan = physical(lambda_curve(clean, clean))
     assert plan.count("Exchange SinglePartition") == 1
+
+
+def test_errors_of_all_models_run_as_generated_code(spark, sf001):
+    clean = inputs.clean(spark, sf001)
+    errors = grid_errors(clean, clean, mean=True, movie_lambdas=GRID, movie_user_lambdas=GRID)
+    errors.collect()
+    final = physical(errors).split("== Initial Plan ==")[0]
+    aggregates = [line for line in final.splitlines() if "HashAggregate" in line]
+    assert aggregates and all("*(" in line for line in aggregates)

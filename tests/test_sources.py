@@ -101,8 +101,9 @@ def test_text_round_trip(spark):
         (3, "Gamma", "A::B"),
         (4, "Delta", ""),
     ]
-    ratings = read_rating_text(spark, ratings_path)
-    assert ratings.count() == 5
+    ratings, rejected = parse_rating_lines(read_rating_text(spark, ratings_path))
+    assert ratings.count() == 4
+    assert [(r["file_name"], r["line"]) for r in rejected.collect()] == [("ratings.dat", "bad line")]
     assert sorted(tuple(r) for r in clean_ratings(ratings).collect()) == [
         (1, 1, 5.0, 100), (1, 2, 3.0, 100), (2, 1, 4.5, 101)]
 

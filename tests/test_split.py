@@ -37,7 +37,17 @@ def test_bucketed_cut_equals_plain_window(clean):
     w = Window.partitionBy("stratum").orderBy("_h", "user_id", "movie_id")
     brute = x.withColumn("rn", F.row_number().over(w)).withColumn(
         "held", F.col("rn") <= F.ceil(F.lit(Decimal("0.2")) * F.count("*").over(Window.partitionBy("stratum"))))
-    assert flags(stratified_holdout(clean, 0.2, 7)) == flags(brute)
+    expected = flags(brute)
+    assert flags(stratified_holdout(clean, 0.2, 7)) == expected
+    # buckets of one row need several cuts by further digits
+    assert flags(stratified_holdout(clean, 0.2, 7, bucket_rows=1)) == expected
+
+
+def test_text_keys_and_no_rows(spark):
+    df = spark.createDataFrame([(str(k), k, k / 7) for k in range(40)], "name string, k int, x double")
+    out = stratified_holdout(df, 0.5, 3, keys=("name", "k"), value="x")
+    assert out.filter("held").count() == 20
+    assert stratified_holdout(df.limit(0), 0.5, 3, keys=("name", "k"), value="x").count() == 0
 
 
 def test_same_split_under_repartition_and_reorder(clean):
@@ -98,6 +108,13 @@ def test_study_splits_laws(spark, sf01):
     assert test.join(train.select("movie_id").distinct(), "movie_id", "left_anti").count() == 0
 
 
+def test_outer_parts_leave_the_inner_split_alone(spark, sf001):
+    ws = Workspace(spark)
+    s = make_splits(inputs.clean(spark, sf001), ws)
+    assert s.validation.count() > 0
+    assert ws.exists("outer_held") and not ws.exists("inner_held")
+
+
 def test_rerun_gives_same_split(spark, sf001):
     a = make_splits(inputs.rated(spark, sf001), Workspace(spark))
     b = make_splits(inputs.rated(spark, sf001), Workspace(spark))
