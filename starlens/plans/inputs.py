@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.latest import latest_per_key
-from starlens.sources.catalogue import parse_movie_lines
+from starlens.sources.catalogue import parse_catalogue_lines, parse_movie_lines
 from starlens.sources.deliveries import parse_rating_lines
 from starlens.sources.snapshot import clean_ratings
 from starlens.workspace import read_table
@@ -29,6 +29,11 @@ def rejected_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_movie_lines(read_table(spark, tables_dir, "movie_lines").select("line_id", "line"))[1]
 
 
+def catalogue_deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted entries and rejected lines of the later catalogue files."""
+    return parse_catalogue_lines(read_table(spark, tables_dir, "catalogue_lines").select("line_id", "file_name", "line"))
+
+
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "rating_lines")
     return parse_rating_lines(lines.select("line_id", "file_name", "received_at", "line"))[0]

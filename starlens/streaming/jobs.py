@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starlens.plans import inputs
 from starlens.plans.model import fit_baseline
 from starlens.streaming.aggregates import VersionedResult, global_mean, movie_rating_counts
-from starlens.streaming.ingest import DeliveryIngest
+from starlens.streaming.ingest import CatalogueIngest, DeliveryIngest
 from starlens.streaming.scoring import delivery_errors
 from starlens.streaming.source import read_stream
 from starlens.workspace import Workspace, input_fingerprint, read_table, shared_dir, table_path
@@ -41,6 +41,16 @@ def stream_delivery_ingest(spark: SparkSession, tables_dir: str, root: str | Non
     return ingest.table()
 
 
+def stream_catalogue_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Latest catalogue entry per movie after streaming all catalogue deliveries
+    into the first catalogue."""
+    ingest = CatalogueIngest(spark, root or _root(spark, tables_dir, "stream_catalogue_ingest", ("movie_lines",)))
+    ingest.start_from(inputs.movies(spark, tables_dir))
+    ingest.run(_stream(spark, tables_dir, "catalogue_lines").select("line_id", "file_name", "line")).awaitTermination()
+    ingest.compact()
+    return ingest.table()
+
+
 def stream_movie_rating_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-movie row counts and mean valid stars over the streamed snapshot."""
     out = VersionedResult(spark, root or _root(spark, tables_dir, "stream_movie_rating_counts"))

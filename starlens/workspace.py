@@ -17,7 +17,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("ratings", "movie_lines", "rating_lines")
+TABLES = ("ratings", "movie_lines", "rating_lines", "catalogue_lines")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -133,11 +133,12 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_attempt(df: DataFrame, folder: str, compression: str | None = None) -> str:
+def write_attempt(df: DataFrame, folder: str, compression: str | None = None,
+                  partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` into a new attempt folder of ``folder`` and return its path.
     Nothing existing is replaced or removed."""
     path = f"{folder}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path, compression=compression)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by, compression=compression)
     return path
 
 
@@ -207,18 +208,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers N of the complete ``<root>/<prefix>N`` folders, ascending."""
+def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
-            if complete_attempt(spark, f"{root}/{name}") is not None:
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    found = [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+    return sorted(int(n) for n in found if n.lstrip("-").isdigit())
+
+
+def numbered(spark: SparkSession, root: str, prefix: str, after: int | None = None, upto: int | None = None) -> list[int]:
+    """Numbers N of the complete ``<root>/<prefix>N`` folders, ascending, with ``after`` < N <= ``upto``."""
+    return [n for n in _numbers(spark, root, prefix)
+            if (after is None or n > after) and (upto is None or n <= upto)
+            and complete_attempt(spark, f"{root}/{prefix}{n}") is not None]
+
+
+def newest(spark: SparkSession, root: str, prefix: str, upto: int | None = None) -> int | None:
+    """The greatest number that ``numbered`` would find, or None."""
+    for n in reversed(_numbers(spark, root, prefix)):
+        if (upto is None or n <= upto) and complete_attempt(spark, f"{root}/{prefix}{n}") is not None:
+            return n
+    return None
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:

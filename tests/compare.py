@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("ratings", "movie_lines", "rating_lines")
+TABLES = ("ratings", "movie_lines", "rating_lines", "catalogue_lines")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

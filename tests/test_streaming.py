@@ -87,6 +87,25 @@ def test_ingest_any_batching_and_restart(spark, sf001, lines, compact_every):
     assert quarantined == inputs.rejected_delivery_lines(spark, sf001).count()
 
 
+def test_small_delivery_rewrites_only_its_buckets(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rated = spark.createDataFrame([(u, 1, 3.0, 10) for u in range(100)],
+                                  "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+    ingest = DeliveryIngest(spark, os.path.join(root, "table"), buckets=16)
+    ingest.start_from(rated)
+    before = ingest._files(-1)
+    # A made-up delivery of one new rating and one bad line.
+    line = spark.createDataFrame([(1, "f", None, "7::1::5::20"), (2, "f", None, "bad")],
+                                 "line_id bigint, file_name string, received_at timestamp, line string")
+    write_file(line, os.path.join(root, "source"), "f")
+    ingest.run(read_stream(spark, os.path.join(root, "source"), line.schema)).awaitTermination()
+    ingest.compact()
+    after = ingest._files(0)
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+    assert ingest.table().count() == 100
+    assert ingest.table().where("rating = 5").select("user_id", "line_id").collect() == [(7, 1)]
+
+
 def test_running_aggregates_resume_without_double_counting(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(root, "source")
