@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import (
     approx,
+    backtest,
     deliveries,
     diagnostics,
     drift,
     explore,
+    factors,
     fits,
     leaderboard,
     least_squares,
     recommend,
+    refresh,
+    similar,
     splits,
     study,
     tables,
@@ -26,7 +30,7 @@ from starlens.streaming import jobs as streaming
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [tables, explore, fits, diagnostics, splits, leaderboard, deliveries, recommend, study,
-            approx, least_squares, drift, streaming]
+            approx, least_squares, drift, backtest, similar, factors, refresh, streaming]
 
 
 def all_jobs() -> dict[str, Job]:
