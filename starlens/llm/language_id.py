@@ -20,6 +20,7 @@ from starlens.llm.arrow_rows import map_texts
 
 UNDETERMINED = "und"
 PIECE = 256
+LETTER_CODES = 126
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -30,14 +31,15 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 class Alphabet:
     """Maps characters to small codes: 0 for anything that is no letter, 1 for
-    letters outside the training texts, 2 and up for the known letters."""
+    letters outside the training texts, 2 and up for the known letters. Scripts with
+    more letters than codes share them, which keeps the automata's tables small."""
 
     def __init__(self, letters: str):
         self.letters = letters
         codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-        codes[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
+        codes[[ord(c) for c in letters]] = np.arange(len(letters)) % LETTER_CODES + 2
         self.codes = codes
-        self.size = len(letters) + 2
+        self.size = min(len(letters), LETTER_CODES) + 2
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the lower-cased texts, runs of other characters as one 0, and
@@ -97,7 +99,7 @@ class CrossParser:
     def fit(cls, samples: dict[str, list[str]]) -> CrossParser:
         """``samples`` holds texts by language; languages without a letter are left out."""
         seen = {c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()}
-        alphabet = Alphabet("".join(sorted(seen))[:253])
+        alphabet = Alphabet("".join(sorted(seen)))
         tables, roots, bits, languages, offset = [], [], [], [], 0
         for lang in sorted(samples):
             codes = alphabet.encode(samples[lang])[0]

@@ -45,6 +45,18 @@ def test_phrase_counts_equal_a_greedy_parse():
     assert abs(cost[0, 0] * len(plain) / parser.bits[0] - phrases) <= sum(c not in train for c in plain)
 
 
+def test_scripts_with_more_letters_than_codes_are_told_apart():
+    # made up for the test: three languages of 400 letters each, of which two share all letters
+    rng = random.Random(7)
+    ideographs, syllables = [chr(0x4E00 + i) for i in range(400)], [chr(0xAC00 + i) for i in range(400)]
+    words = {lang: ["".join(rng.choices(letters, k=3)) for _ in range(60)]
+             for lang, letters in (("a", ideographs), ("b", syllables), ("c", syllables))}
+    parser = CrossParser.fit({lang: ["".join(rng.choices(w, k=800))] for lang, w in words.items()})
+    texts = ["".join(rng.choices(words[lang], k=30)) for lang in "abcabc"]
+    costs, _ = parser.costs(Alphabet(parser.letters), texts)
+    assert [parser.languages[i] for i in costs.argmin(1)] == list("abcabc")
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(1)
     langs = [list(WORDS)[i % 3] for i in range(150)]
