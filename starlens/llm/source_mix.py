@@ -3,13 +3,14 @@
 Each source gets a mean repetition rate: its target share of the mixture over
 the rows it has. A document's number of copies is drawn from the Poisson
 distribution with that mean, by inverting the distribution function at a value
-hashed from the document's id. The draw is the same in every run and needs no count of
+hashed from the document's id, text and source, and for rows that repeat these, from
+their place among the equal ones. The draw is the same in every run and needs no count of
 copies so far, and the copies are then shuffled over the whole mixture.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.workspace import Workspace
@@ -29,7 +30,7 @@ def poisson_distribution(mean: Column) -> Column:
         .otherwise(F.array(F.lit(1.0)))
 
 
-def uniform(seed: int, *columns: Column) -> Column:
+def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) hashed from the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0 ** -53)
 
@@ -49,9 +50,25 @@ def repetition_rates(docs: DataFrame, source_col: str, weights: DataFrame | None
     return weighted.select("source", (F.col("weight") * scale / F.col("n")).alias("mean"))
 
 
+def repeats(rows: DataFrame) -> DataFrame:
+    """``number`` of every row whose ``key`` is not unique, and ``nth``, its place from 1 among those of that key.
+
+    Rows are counted within each task that numbered them, and the tasks' counts are then added
+    up, so a key that fills the table is not gathered in one place.
+    """
+    keys = rows.select("key", "number", F.shiftright("number", 33).alias("task"))
+    of_key = Window.partitionBy("key")
+    counts = keys.groupBy("key", "task").agg(F.count("*").alias("n")).select(
+        "key", "task", F.sum("n").over(of_key).alias("all"),
+        (F.sum("n").over(of_key.orderBy("task").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("key", "task").orderBy("number"))
+    return keys.join(counts.where(F.col("all") > 1), ["key", "task"]).select(
+        "number", (F.col("before") + place).alias("nth"))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id",
                 source_col: str = "source", tempering: float = 0.5, total: int | None = None,
-                seed: int = 20, copy_col: str | None = "copy") -> DataFrame:
+                seed: int = 20, copy_col: str | None = "copy", text_col: str = "text") -> DataFrame:
     """The columns of ``docs``, with each row as often as drawn, and ``copy_col`` counting
     its copies from 1 (None leaves that column out).
 
@@ -59,19 +76,24 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     are left out. By default a source weighs its number of rows to the power
     ``tempering``, which lifts small sources. The mixture has ``total`` rows on
     average, by default as many as ``docs``. Rows without a source form a source of their
-    own; rows with the same id get the same number of copies. Rows stand in random order.
+    own. Every row has a draw of its own, also without an id or when it repeats another
+    row. Rows stand in random order.
     """
     ws = Workspace(docs.sparkSession)
     # A written table has a known size, by which Spark decides whether to broadcast it.
     rates = ws.stage(repetition_rates(docs, source_col, weights, tempering, total)
                      .select(F.col("source").alias("named"), poisson_distribution(F.col("mean")).alias("chances")),
                      "rates")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                       F.col(f"`{id_col}`").cast("string").alias("id"), F.col(f"`{source_col}`").alias("source"))
-    drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("named"))).withColumn("draw", uniform(seed, F.col("id")))
+    key = F.xxhash64(*(F.col(f"`{c}`") for c in (id_col, text_col, source_col)))
+    # Row numbers hold only within one run of the tasks, so they are written down.
+    rows = ws.stage(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"),
+                                F.col(f"`{source_col}`").alias("source"),
+                                F.monotonically_increasing_id().alias("number")), "rows", compression="zstd")
+    drawn = (rows.join(ws.stage(repeats(rows), "repeats"), "number", "left").fillna(1, "nth")
+             .join(rates, F.col("source").eqNullSafe(F.col("named"))).withColumn("draw", uniform(seed, "key", "nth")))
     copies = F.size(F.filter("chances", lambda c: c <= F.col("draw")))
     copied = (drawn.withColumn("copies", copies).where("copies > 0")
-              .select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-              .withColumn("place", F.xxhash64(F.lit(seed + 1), "id", "copy"))
+              .select("row", "key", "nth", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+              .withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "nth", "copy"))
               .repartition("place").sortWithinPartitions("place"))
     return copied.select("row.*", *([F.col("copy").alias(copy_col)] if copy_col else []))

@@ -48,3 +48,24 @@ def test_odd_rows_and_columns(spark):
     assert mix_sources(docs.limit(0)).count() == 0
     weights = spark.createDataFrame([("s0", 1.0), ("s1", -2.0)], "source string, weight double")
     assert {r["source"] for r in mix_sources(docs, weights).collect()} == {"s0"}
+
+
+def test_rows_without_an_id_and_repeated_rows_have_draws_of_their_own(spark):
+    # made up for the test: no ids, one id for many texts, and one row repeated as a whole
+    docs = spark.range(9000).select(
+        F.when(F.col("id") % 3 > 0, 7).cast("long").alias("doc_id"),
+        F.when(F.col("id") % 3 < 2, F.concat(F.lit("text "), "id")).otherwise("same").alias("text"), F.lit("s").alias("source"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = mix_sources(docs.repartition(5)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    kinds = Counter((r["doc_id"], r["text"] == "same") for r in mixed)
+    assert len(kinds) == 3 and all(n == pytest.approx(3000, rel=0.1) for n in kinds.values())
+    texts = Counter(r["text"] for r in mixed if r["doc_id"] is None)
+    assert Counter(texts.values())[2] == pytest.approx(3000 * exp(-1) / 2, rel=0.2)
+    tasks = Counter(r["task"] for r in mixed if r["text"] == "same")
+    assert max(tasks.values()) < 2 * 3000 / 8
+    again = mix_sources(docs.repartition(3)).collect()
+    assert Counter((r["doc_id"], r["text"], r["copy"]) for r in again) == \
+        Counter((r["doc_id"], r["text"], r["copy"]) for r in mixed)
