@@ -4,10 +4,10 @@ Texts are split by their leading bytes, groups that are still shared are split b
 the bytes that follow, and so on until a group is a single text or all its texts
 have ended; those are equal. No digest takes part in the comparison.
 
-The work is spread in two steps. Each task first splits the texts it reads, so of
+The work is spread in two steps. Each task first sorts and splits the texts it reads, so of
 many copies only one text per task travels on. Those are dealt out by prefix:
-a prefix that too many texts share is made longer until its parts are small, and
-every part is then split to the end in one place.
+a prefix that too many different texts share is made longer until its parts are small, and
+every part is then split to the end in one place, which holds each text once.
 """
 
 from __future__ import annotations
@@ -53,18 +53,25 @@ def equal_groups(texts: list[bytes]) -> Iterator[list[int]]:
 
 
 def prefix_parts(texts: DataFrame, limit: int) -> Column:
-    """The shortest prefix of the squeezed ``text`` that at most ``limit`` texts share.
+    """The shortest prefix of the squeezed ``text`` that about ``limit`` different texts share at most.
 
     ``head`` holds the first prefix. Each pass counts the prefixes of one length
     below those found too common, at most ``rows / limit`` of them, so the list
-    that the driver sees stays small.
+    that the driver sees stays small. Equal texts have all prefixes in common and count once.
     """
     squeezed = F.regexp_replace("text", SPACE_RUN, " ").cast("binary")
     width, prefix, below, part = FIRST_PREFIX, F.col("head"), F.lit(True), F.col("head")
+
+    def shared(rows: DataFrame, size: Column) -> list[bytes]:
+        sizes = rows.groupBy(prefix.alias("prefix")).agg(size.alias("size"))
+        return [bytes(r["prefix"]) for r in sizes.where(F.col("size") > limit).select("prefix").collect()]
+
     while True:
-        common = [bytes(r["prefix"]) for r in
-                  texts.where(below & (F.octet_length(prefix) == width)).groupBy(prefix.alias("prefix")).count()
-                  .where(F.col("count") > limit).select("prefix").collect()]
+        rows = texts.where(below & (F.octet_length(prefix) == width))
+        common = shared(rows, F.count("*"))
+        if common:
+            # Whole texts are read only where there are many rows.
+            common = shared(rows.where(prefix.isin(common)), F.approx_count_distinct(squeezed))
         if not common:
             return part
         below = below & prefix.isin(common)
@@ -73,28 +80,47 @@ def prefix_parts(texts: DataFrame, limit: int) -> Column:
         part = F.when(below, prefix).otherwise(part)
 
 
-def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (``part``, ``row``, ``text``) sorted by part, each row with the first one of equal text."""
-    held: list[tuple] = []
+class Part:
+    """Texts of one part. Once the new ones outgrow those known to differ, they are
+    split, and only one text of each value is held on."""
+
+    def __init__(self):
+        self.held: list[tuple[int, bytes]] = []
+        self.known = self.known_bytes = self.new_bytes = 0
 
-    def close() -> Iterator[tuple[int, int]]:
-        for group in equal_groups([squeeze(text.encode()) for _, _, text in held]):
-            root = min(held[i][1] for i in group)
-            yield from ((held[i][1], root) for i in group)
-        held.clear()
+    def add(self, row: int, text: bytes) -> list[tuple[int, int]]:
+        self.held.append((row, text))
+        self.new_bytes += len(text) + 64
+        return self.split() if self.new_bytes > max(BLOCK_BYTES, self.known_bytes) else []
 
+    def split(self) -> list[tuple[int, int]]:
+        """Each row added since the last split, with the first one of equal text."""
+        pairs, firsts = [], []
+        for group in equal_groups([text for _, text in self.held]):
+            first = min(group)
+            firsts.append(self.held[first])
+            pairs.extend((self.held[i][0], self.held[first][0]) for i in group if i >= self.known)
+        self.held, self.known = firsts, len(firsts)
+        self.known_bytes, self.new_bytes = sum(len(text) + 64 for _, text in firsts), 0
+        return pairs
+
+
+def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (``part``, ``row``, ``text``) sorted by part, each row with the first one of equal text."""
     def made(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
         leads, roots = zip(*pairs) if pairs else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(leads, pa.int64()), pa.array(roots, pa.int64())], ["lead", "root"])
 
+    name, part = None, Part()
     for batch in batches:
         pairs: list[tuple[int, int]] = []
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if held and held[-1][0] != row[0]:
-                pairs.extend(close())
-            held.append(row)
+        for own, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            if own != name:
+                pairs.extend(part.split())
+                name, part = own, Part()
+            pairs.extend(part.add(row, squeeze(text.as_py().encode())))
         yield made(pairs)
-    yield made(list(close()))
+    yield made(part.split())
 
 
 class Collapser:
@@ -107,15 +133,16 @@ class Collapser:
     def __call__(self, texts: pa.Array) -> dict:
         """Row number, lead, digest and, for leads, first bytes of each text.
 
-        Texts that occur more than once are remembered for the blocks to come, up to
-        the size of a block, so that a text that fills the table has few leads."""
+        The last text is remembered for the next block, as copies follow each other in
+        sorted texts. So are texts that occur more than once, up to the size of a block,
+        for copies that differ in white space and stand elsewhere."""
         own = [squeeze(t.encode()) if t else b"" for t in texts.to_pylist()]
         before = len(self.repeated)
         plain = [text for text, _ in self.repeated] + own
         rows = [row for _, row in self.repeated] + list(range(self.next_row, self.next_row + len(own)))
         self.next_row += len(own)
         leads, digests, heads = list(rows), [""] * len(rows), [None] * len(rows)
-        again, idle, held = [], [], 0
+        last, again, idle, held = [], [], [], 0
         for group in equal_groups(plain):
             lead = min(group)
             digest = hashlib.sha256(plain[lead]).hexdigest() if group[-1] >= before or len(group) > 1 else ""
@@ -123,11 +150,13 @@ class Collapser:
                 leads[i], digests[i] = rows[lead], digest
             if lead >= before:
                 heads[lead] = plain[lead][:FIRST_PREFIX]
-            if len(group) > 1:
+            if group[-1] == len(plain) - 1:
+                last.append((plain[lead], rows[lead]))
+            elif len(group) > 1:
                 again.append((plain[lead], rows[lead]))
             elif lead < before:
                 idle.append((plain[lead], rows[lead]))
-        self.repeated = []
+        self.repeated = last
         for text, row in again + idle:
             held += len(text) + 64
             if held <= BLOCK_BYTES:
@@ -149,7 +178,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ws = Workspace(docs.sparkSession)
     alias = {c: f"_{i}" for i, c in enumerate(dict.fromkeys((*keep, id_col, text_col)))}
     plain = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in alias.items()))
-    marked = map_texts(plain, list(alias.values()), alias[text_col],
+    marked = map_texts(plain.sortWithinPartitions(alias[text_col]), list(alias.values()), alias[text_col],
                        "row long, lead long, text_sha256 string, head binary",
                        lambda: Collapser(TaskContext.get().partitionId() << 36))
     if text_col not in keep:

@@ -6,12 +6,13 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from starlens.llm.components import connected
-from starlens.llm.exact_dedup import equal_groups, find_copies, prefix_parts
+from starlens.llm.exact_dedup import Collapser, equal_groups, find_copies, prefix_parts, settle
 from starlens.llm.simhash_dedup import near_copies
 from starlens.workspace import Workspace
 from tests.llm.rows import odd_texts, prose, table
@@ -62,6 +63,30 @@ def test_common_prefixes_are_split_further(spark):
     assert sum(sizes) == 302 and max(sizes) <= 64
 
 
+def test_copies_of_long_texts_have_one_lead_in_a_task():
+    work = Collapser(10)
+    leads = [work(pa.array([text]))["lead"] for text in ["a " * 600_000] * 3 + ["b " * 600_000] * 2]
+    assert leads == [[10], [10], [10], [13], [13]]
+
+
+def test_equal_texts_do_not_lengthen_the_prefix(spark):
+    text = "one long text that stands here many times " * 50
+    rows = spark.createDataFrame([(text, bytearray(text[:16].encode()))] * 300, "text string, head binary")
+    parts = rows.select(prefix_parts(rows, 64).alias("part")).distinct().collect()
+    assert [bytes(r["part"]) for r in parts] == [text[:16].encode()]
+
+
+def test_copies_are_settled_while_a_part_is_read():
+    def batches():
+        for i in range(12):
+            yield pa.RecordBatch.from_arrays([pa.array([b"p"] * 2), pa.array([2 * i, 2 * i + 1]),
+                                              pa.array(["x " * 300_000, f"lone {i}"])], ["part", "row", "text"])
+
+    found = [b.to_pylist() for b in settle(batches())]
+    assert len(found[-1]) <= 6
+    assert sorted((r["lead"], r["root"]) for b in found for r in b) == [(i, i if i % 2 else 0) for i in range(24)]
+
+
 @pytest.mark.parametrize("find", [find_copies, near_copies])
 def test_repeated_and_null_ids(spark, find):
     rows = [(None, "same text"), (3, "same text"), (3, "same text"), (None, "lone and different words here"), (5, None)]
