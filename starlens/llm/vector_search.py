@@ -134,6 +134,13 @@ def best_pairs(query: np.ndarray, point: np.ndarray, score: np.ndarray, k: int)
     return order[place < k]
 
 
+def best_of_each(query: np.ndarray, point: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Positions of the pair with the highest score of each query and point."""
+    order = np.lexsort((-score, point, query))
+    q, p = query[order], point[order]
+    return order[np.concatenate(([True], (q[1:] != q[:-1]) | (p[1:] != p[:-1])))[:len(order)]]
+
+
 def sound_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``vector`` of the rows whose vector is not null, empty or zero and has only finite components."""
     component = F.col("vector")
@@ -152,7 +159,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     original vectors in double precision; ties go to the smaller id. Centres are fitted on
     about ``sample_rows`` vectors and every vector is indexed. The result is approximate: with more
     ``probe_share`` it misses fewer neighbours. Vectors that are null, empty, zero or not finite, and those
-    whose length is not the most common one, take no part.
+    whose length is not the most common one, take no part. Repeated rows count once, and an id with
+    several vectors has the best score of them.
     """
     spark = vectors.sparkSession
     ws = Workspace(spark)
@@ -167,14 +175,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     fits = F.size("vector") == shape["size"]
     # Of identical vectors only the k + 1 smallest ids can be in any result.
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = sound.where(fits).withColumn("copy", copies).where(F.col("copy") <= k + 1).select("id", "vector")
-    share = min(1.0, sample_rows / shape["rows"])
-    sample = sound.where(fits & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))) \
-        .select("id", "vector").toArrow()
+    points = ws.stage(sound.where(fits).distinct().withColumn("copy", copies).where(F.col("copy") <= k + 1)
+                      .select("id", "vector"), "vectors")
+    rows = points.count()
+    share = min(1.0, sample_rows / rows)
+    # One vector of each id, so that as many ids as vectors reach what the sample reaches.
+    by_id = F.min("vector").alias("vector")
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))) \
+        .groupBy("id").agg(by_id).toArrow()
     if not len(sample):
-        sample = sound.where(fits).select("id", "vector").limit(sample_rows).toArrow()
+        sample = points.groupBy("id").agg(by_id).limit(sample_rows).toArrow()
     sample_ids = spark.sparkContext.broadcast(sample["id"].to_numpy())
-    lists = max(1, min(max_lists, shape["rows"] // rows_per_list))
+    lists = max(1, min(max_lists, rows // rows_per_list))
     probes = math.ceil(probe_share * lists) + 1
     index = spark.sparkContext.broadcast(Index.fit(matrix(sample["vector"]), shape["square"] ** 0.5, lists))
 
@@ -205,6 +217,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
         q_ids, p_ids = asked["id"].to_numpy(), held["id"].to_numpy()
         q_all, p_all, reach = matrix(asked["vector"]), matrix(held["vector"]), asked["reach"].to_numpy()
+        repeated = len(np.unique(q_ids)) < len(q_ids) or len(np.unique(p_ids)) < len(p_ids)
         found = []
         if len(q_ids) and len(p_ids):
             points = index.value.turned(p_all, False)
@@ -217,6 +230,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
                 other = q_ids[q] != p_ids[p]
                 q, p = q[other], p[other]
                 score = inner(q_all[q], p_all[p])
+                if repeated:
+                    first = best_of_each(q_ids[q], p_ids[p], score)
+                    q, p, score = q[first], p[first], score[first]
                 best = best_pairs(q_ids[q], p_ids[p], score, k)
                 found.append((q_ids[q][best], p_ids[p][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
@@ -224,7 +240,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
 
     kind = vectors.schema[vector_col].dataType.simpleString()
     placed = ws.stage(points.mapInArrow(assign(1, False), f"list int, id long, vector {kind}"), "lists")
-    wanted = sound_vectors(queries, id_col, vector_col).where(fits)
+    wanted = sound_vectors(queries, id_col, vector_col).where(fits).distinct()
     asked = wanted.mapInArrow(assign(probes, True), f"list int, id long, vector {kind}, reach double")
     # Long lists, and lists that many queries look at, are cut into blocks that meet in pairs.
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))

@@ -47,3 +47,22 @@ def test_ties_and_odd_vectors(spark):
     few = nearest_vectors(table.where("vec_id IN (0, 120)"), table.where("vec_id = 0"), k=5).collect()
     assert [(r["rank"], r["vec_id"]) for r in few] == [(1, 120)]
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    # made up for the test: every row twice, one of them 40 times, and one id with many vectors
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(300, 8)).round(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2 + [(7, vectors[7].tolist())] * 40
+    rows += [(9, (vectors[0] * (1 + j / 100)).tolist()) for j in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found: dict[int, dict[int, float]] = {}
+    for r in nearest_vectors(table, table.where("vec_id IN (0, 7, 20)"), k=10).collect():
+        found.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+    for query in (0, 7, 20):
+        best: dict[int, float] = {}
+        for i, v in rows:
+            if i != query:
+                best[i] = max(best.get(i, -np.inf), float(np.dot(vectors[query], v)))
+        assert found[query].keys() == set(sorted(best, key=best.get)[-10:])
+        assert all(abs(best[i] - score) < 1e-9 for i, score in found[query].items())
