@@ -5,6 +5,8 @@ lists of the centres nearest to it. Within a list, vectors are turned by a
 random rotation that spreads their length evenly over the columns, and are read one block of
 columns at a time. After each block a hypothesis test on the distance so far
 drops the candidates that are too far away, so most are never read to the end.
+What is too far follows from a sample of the vectors. Queries that find too few
+look at all lists, and then only what is certainly too far is dropped.
 
 One more column makes all vectors equally long; the nearest by distance are
 then those with the largest inner product.
@@ -67,26 +69,23 @@ class Index:
         count = min(count, near.shape[1])
         return np.argpartition(-near, count - 1, axis=1)[:, :count]
 
+    def reach(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """An inner product that at least ``count`` members of the sample reach with each query."""
+        least = np.full(len(queries), -np.inf)
+        if count <= len(self.sample):
+            for i in range(0, len(queries), 256):
+                least[i:i + 256] = -np.partition(-(queries[i:i + 256] @ self.sample.T), count - 1, axis=1)[:, count - 1]
+        return least
 
-    def first_finds(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` members of the sample nearest to each query, and the smallest of their
-        inner products, which at least ``k`` vectors reach."""
-        count = min(k, len(self.sample))
-        near, least = np.zeros((len(queries), count), np.int64), np.full(len(queries), -np.inf)
-        for i in range(0, len(queries), 256):
-            products = queries[i:i + 256] @ self.sample.T
-            near[i:i + 256] = np.argpartition(-products, count - 1, axis=1)[:, :count]
-            if count == k:
-                least[i:i + 256] = np.take_along_axis(products, near[i:i + 256], 1).min(1)
-        return near, least
 
-
-def adaptive_scan(queries: np.ndarray, points: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def adaptive_scan(queries: np.ndarray, points: np.ndarray, bound: np.ndarray,
+                  certain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of query and point that may be nearer than the query's ``bound``, a squared
     distance, by turned vectors.
 
     The first block of columns is read for all pairs. A pair goes on only while its
-    distance so far, scaled to all columns, could still be below the bound.
+    distance so far, scaled to all columns, could still be below the bound; with ``certain``,
+    while the distance so far is below it.
     """
     size = points.shape[1]
 
@@ -94,6 +93,8 @@ def adaptive_scan(queries: np.ndarray, points: np.ndarray, bound: np.ndarray) ->
         return np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T, 0)
 
     def passes(distance: np.ndarray, seen: int, bound: np.ndarray) -> np.ndarray:
+        if certain:
+            return distance <= bound * (1 + 1e-5) + 1e-6
         slack = (1 + TEST_WIDTH / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-5
         return distance * (size / seen) <= bound * slack + 1e-6
 
@@ -185,7 +186,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
         .groupBy("id").agg(by_id).toArrow()
     if not len(sample):
         sample = points.groupBy("id").agg(by_id).limit(sample_rows).toArrow()
-    sample_ids = spark.sparkContext.broadcast(sample["id"].to_numpy())
     lists = max(1, min(max_lists, rows // rows_per_list))
     probes = math.ceil(probe_share * lists) + 1
     index = spark.sparkContext.broadcast(Index.fit(matrix(sample["vector"]), shape["square"] ** 0.5, lists))
@@ -198,23 +198,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
                 rows = np.repeat(np.arange(len(near)), near.shape[1])
                 columns = [pa.array(near.ravel().astype(np.int32)), *(c.take(pa.array(rows)) for c in batch.columns)]
                 if as_queries:
-                    # One more than asked for, as a query may be in the sample itself.
-                    columns.append(pa.array(index.value.first_finds(own, k + 1)[1][rows]))
+                    # More than asked for, as a query may be in the sample itself and some lists are not looked at.
+                    columns.append(pa.array(index.value.reach(own, 2 * (k + 1))[rows]))
                 yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "reach"][:len(columns)])
         return run
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the sample alone has for each query, so that no query stays short of neighbours."""
-        for batch in batches:
-            own, ids = matrix(batch.column(1)), batch.column(0).to_numpy()
-            near = index.value.first_finds(own, k + 1)[0]
-            q, p = np.repeat(np.arange(len(near)), near.shape[1]), near.ravel()
-            other = ids[q] != sample_ids.value[p]
-            q, p = q[other], p[other]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(sample_ids.value[p]),
-                                              pa.array(inner(own[q], index.value.sample[p]))], FOUND)
-
-    def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
+    def scan(asked: pa.Table, held: pa.Table, certain: bool) -> pa.Table:
         q_ids, p_ids = asked["id"].to_numpy(), held["id"].to_numpy()
         q_all, p_all, reach = matrix(asked["vector"]), matrix(held["vector"]), asked["reach"].to_numpy()
         repeated = len(np.unique(q_ids)) < len(q_ids) or len(np.unique(p_ids)) < len(p_ids)
@@ -225,7 +214,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
                 rows = slice(start, start + block_queries)
                 turned = index.value.turned(q_all[rows], True)
                 bound = (turned ** 2).sum(1) + index.value.length ** 2 - 2 * reach[rows]
-                q, p = adaptive_scan(turned, points, bound)
+                q, p = adaptive_scan(turned, points, bound, certain)
                 q = q + start
                 other = q_ids[q] != p_ids[p]
                 q, p = q[other], p[other]
@@ -241,21 +230,34 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     kind = vectors.schema[vector_col].dataType.simpleString()
     placed = ws.stage(points.mapInArrow(assign(1, False), f"list int, id long, vector {kind}"), "lists")
     wanted = sound_vectors(queries, id_col, vector_col).where(fits).distinct()
-    asked = wanted.mapInArrow(assign(probes, True), f"list int, id long, vector {kind}, reach double")
-    # Long lists, and lists that many queries look at, are cut into blocks that meet in pairs.
-    sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    turns = asked.groupBy("list").agg(F.ceil(F.count("*") / (32 * block_queries)).cast("int").alias("turns"))
-    grid = F.broadcast(ws.stage(sizes.join(turns, "list"), "grid"))  # at most max_lists rows
-    blocks = placed.join(grid, "list").select(
-        "list", F.pmod(F.hash("id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "id", "vector")
-    searches = asked.join(grid, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.hash("id"), "turns").alias("turn"), "id", "vector", "reach")
-    keys = ("list", "block", "turn")
-    pairs = searches.groupBy(*keys).cogroup(blocks.groupBy(*keys)) \
-        .applyInArrow(scan, "query_id long, vec_id long, score double") \
-        .union(wanted.mapInArrow(sampled, "query_id long, vec_id long, score double"))
+
+    def search(some: DataFrame, count: int, certain: bool, name: str) -> DataFrame:
+        """What some queries find in the ``count`` lists nearest to them."""
+        asked = some.mapInArrow(assign(count, True), f"list int, id long, vector {kind}, reach double")
+        # Long lists, and lists that many queries look at, are cut into blocks that meet in pairs.
+        sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+        turns = asked.groupBy("list").agg(F.ceil(F.count("*") / (32 * block_queries)).cast("int").alias("turns"))
+        grid = F.broadcast(ws.stage(sizes.join(turns, "list"), f"{name}-grid"))  # at most max_lists rows
+        blocks = placed.join(grid, "list").select(
+            "list", F.pmod(F.hash("id"), "blocks").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "id", "vector")
+        searches = asked.join(grid, "list").select(
+            "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            F.pmod(F.hash("id"), "turns").alias("turn"), "id", "vector", "reach")
+        keys = ("list", "block", "turn")
+
+        def pair(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return scan(asked, held, certain)
+
+        pairs = searches.groupBy(*keys).cogroup(blocks.groupBy(*keys)) \
+            .applyInArrow(pair, "query_id long, vec_id long, score double")
+        return ws.stage(pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), name)
+
+    pairs = search(wanted, probes, False, "near")
+    filled = pairs.groupBy("query_id").count().where(F.col("count") >= k)
+    short = ws.stage(wanted.join(filled, wanted["id"] == filled["query_id"], "left_anti"), "short")
+    if not short.isEmpty():
+        pairs = pairs.union(search(short, lists, True, "far"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", place)
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from starlens.llm import vector_search
 from starlens.llm.vector_search import nearest_vectors
 
 
@@ -35,6 +36,28 @@ def test_recall_and_scores(spark):
     assert hits / 1500 >= 0.9
 
 
+def found_by(spark, vectors: np.ndarray, **options) -> dict[int, set[int]]:
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found: dict[int, set[int]] = {}
+    for r in nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10, rows_per_list=100, **options).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    return found
+
+
+def test_neighbours_come_from_the_lists(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(3000, 24)).astype(np.float32)
+    want = {q: {i for i, _ in brute(np.arange(3000), vectors, q, 10)} for q in range(0, 3000, 20)}
+    found = found_by(spark, vectors, sample_rows=300)
+    assert all(len(found[q]) == 10 for q in want)
+    assert sum(len(found[q] & want[q]) for q in want) / 1500 >= 0.9
+    # Few lists, and a sample of the whole table: the sample must not answer in their place,
+    # and queries left short by their lists go on to the others.
+    found = found_by(spark, vectors, probe_share=0.05)
+    assert all(len(found[q]) == 10 for q in want)
+    monkeypatch.setattr(vector_search, "adaptive_scan", lambda *_: (np.zeros(0, int), np.zeros(0, int)))
+    assert found_by(spark, vectors) == {}
+
+
 def test_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [
         (100, None), (101, []), (102, [0.0, 0.0]), (103, [float("nan"), 1.0]), (104, [float("inf"), 1.0]),
