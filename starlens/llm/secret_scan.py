@@ -23,10 +23,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code|wort)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?"""
-                     r"""|private[_-]?key|auth(?:orization)?)["']?[\x20\t]{0,8}(?:[:=]|=>|\x20is\x20)[\x20\t]{0,8}"""
-                     r"""(?:bearer\x20|basic\x20)?["']?(?P<value>[^\s"',;<>]{6,})"""
-                     r"""|://[^\s:/@]{1,64}:(?P<login>[^\s:/@]{6,})@""", re.IGNORECASE | re.ASCII)
+# More may follow a credential name, as in DB_PASSWORD_PROD or secretKey; after short words only
+# behind a separator or a change of case, so that "author" and "passage" are no credentials.
+NAME = (r"(?:(?:pass(?:word|wd|phrase|code|wort)|(?:api|access|private)[_-]?key|credential)[\w.-]{0,128}+"
+        r"|(?:pass|pwd|secret|token|auth(?:orization)?)s?[0-9]*+(?:(?:[_.-]|(?-i:(?<=[a-z])(?=[A-Z])))[\w.-]{0,128}+)?)")
+SCHEME = r"(?:bearer\x20|basic\x20)?"
+CONTEXT = re.compile(
+    NAME + r"""["']?(?:[\x20\t]*+(?:=>|[:=])|[\x20\t]++is[\x20\t])[\x20\t]*+""" + SCHEME
+    + r'(?:"' + SCHEME + r'(?P<double>(?:[^"\\\n]|\\.){6,}+)"' + "|'" + SCHEME + r"(?P<single>(?:[^'\\\n]|\\.){6,}+)'"
+    + r"""|["']?(?P<bare>[^\s"',;<>]{6,}))"""
+    + r"|://[^\s:/@]{1,64}:(?P<login>[^\s:/@]{6,})@", re.IGNORECASE | re.ASCII)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "://")
 
@@ -45,8 +51,7 @@ def priced_values(text: str, lower: str) -> Iterator[tuple[int, int, float]]:
     """Start, end and log10 of the guesses of every value in a credential context."""
     if any(w in lower for w in CONTEXT_WORDS):
         for m in CONTEXT.finditer(text):
-            group = "value" if m["value"] else "login"
-            yield *m.span(group), guess_cost(m[group])
+            yield *m.span(m.lastgroup), guess_cost(m[m.lastgroup])
 
 
 def listed(spans: list[tuple[int, int, str]]) -> str:
