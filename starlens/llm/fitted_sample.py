@@ -15,13 +15,14 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
                   max_rows: int, fit: Callable[[pa.Array, list[int]], Any]) -> Any:
     """The model that ``fit(texts, labels)`` makes, in one task, of a sample.
 
-    The sample is every labelled row when there are at most ``max_rows``, and
-    otherwise the rows whose hashed id falls below the share that gives
-    about that many. Rows with a null label or text are left out. Only the model
-    comes back to the caller.
+    The sample is every labelled id when there are at most ``max_rows``, and
+    otherwise the ids whose hash falls below the share that gives
+    about that many. Rows with a null label or text are left out. An id that is repeated
+    gives one text, and the smallest of its labels, so the task holds no more than the
+    sample. Only the model comes back to the caller.
     """
-    named = labels.where(F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
+    named = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()) \
+        .groupBy(F.col(id_col).alias("_id")).agg(F.min(F.col(label_col).cast("int")).alias("_label"))
     total = named.count()
     if total > max_rows:
         named = named.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int((1 << 30) * max_rows / total))
@@ -38,6 +39,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
     # The sample's ids and labels are bounded by max_rows, so they are safe to broadcast.
     sample = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
               .where(F.col("_text").isNotNull()).join(F.broadcast(named), "_id")
+              .groupBy("_id", "_label").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
               .select(F.xxhash64("_id").alias("_id"), "_label", "_text"))
     made = sample.repartition(1).mapInArrow(train, "model binary").first()
     return pickle.loads(made["model"]) if made else fit(pa.array([], pa.large_string()), [])

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starlens.llm.fitted_sample import fit_on_sample
 from starlens.llm.language_id import CrossParser, Alphabet, identify_languages, suffix_automaton
 from starlens.llm.quality import GradeModel, grade_texts
 from starlens.llm.toxicity import SparseModel, score_toxicity
@@ -144,3 +145,13 @@ def test_toxicity_weights_are_sparse():
 def test_models_accept_blocks_without_words(texts):
     model = SparseModel.fit(pa.array(["a b", "c d"]), [0, 1])
     assert len(model.scorer()(pa.array(texts, pa.string()))) == len(texts)
+
+
+def test_repeated_ids_do_not_swell_the_sample(spark):
+    # made up for the test: one id holds most documents, and every label stands three times
+    docs = spark.createDataFrame([(max(0, i - 2000), f"text {i}") for i in range(2100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] * 3, "doc_id long, grade int")
+    texts, marks = fit_on_sample(docs, labels, "doc_id", "text", "grade", 100, lambda t, m: (t.to_pylist(), m))
+    assert len(texts) == len(set(texts)) == 100
+    assert sum(marks) == 50
+    assert all(m == (int(t.split()[1]) - 2000) % 2 for t, m in zip(texts, marks) if int(t.split()[1]) > 2000)
