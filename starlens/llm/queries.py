@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of Parquet tables.
 
 Each function takes the session and the folder, reads whole tables there
-(``documents``, ``labels``, ``embeddings``) and returns one row per document,
+(``documents``, ``labels``, ``pages``, ``embeddings``) and returns one row per document,
 or per neighbour found. Tokenizer definitions come from ``tokenizer_dir``, by
 default the folder that TOKENIZER_DIR names.
 """
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from starlens.llm.chunked_bpe import encode_texts
 from starlens.llm.exact_dedup import find_copies
 from starlens.llm.language_id import identify_languages
+from starlens.llm.merkle_manifest import build_manifest, folded, row_digest, siblings
 from starlens.llm.quality import grade_texts
 from starlens.llm.secret_scan import find_secrets
 from starlens.llm.simhash_dedup import near_copies
 from starlens.llm.source_mix import mix_sources
 from starlens.llm.token_counts import count_tokens
 from starlens.llm.toxicity import score_toxicity
+from starlens.llm.url_filter import judge_urls, longest_rule, url_host, url_path
 from starlens.llm.vector_search import nearest_vectors
+from starlens.llm.whitening import whiten_vectors
 from starlens.workspace import read_table
 
 
@@ -108,3 +111,44 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digest tree of all documents, and whether each is found intact after half of them lost their line breaks."""
+    original = row_digest(*LEAF_FIELDS)
+    joined_lines = row_digest(*LEAF_FIELDS[:-1], F.translate("text", "\n", ""))
+    docs = read_table(spark, tables_dir, "documents").withColumn(
+        "received", F.when(fold("doc_id", 2) == 0, joined_lines).otherwise(original))
+    found = build_manifest(docs, LEAF_FIELDS, keep=("received",)).withColumn("folded_root", folded("received", "proof"))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings("proof"), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str, rules: dict[str, str] = URL_RULES) -> DataFrame:
+    """Whether to allow or block every page's URL: by the longest rule that fits, else by its
+    likeness to the URLs that the rules allow or block."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        "page_id", "url", url_host("url").alias("host"), url_path("url").alias("path"))
+    ruled = pages.withColumn("rule", longest_rule("host", "path", list(rules)))
+    allowed = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == "allow"])
+    judged = judge_urls(ruled.withColumn("accepted", allowed), keep=("page_id", "host", "path", "rule", "accepted"))
+    return judged.select("page_id", "host", "path", "rule",
+                         F.when(F.coalesce("accepted", "verdict"), "allow").otherwise("block").alias("verdict"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most, each scaled to unit variance."""
+    found = whiten_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
