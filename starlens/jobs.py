@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import (
+    activity,
     approx,
+    as_delivered,
     backtest,
     deliveries,
     diagnostics,
@@ -16,6 +18,9 @@ from starlens.plans import (
     explore,
     factors,
     fits,
+    gains,
+    history,
+    integrity,
     leaderboard,
     least_squares,
     recommend,
@@ -24,13 +29,15 @@ from starlens.plans import (
     splits,
     study,
     tables,
+    tastes,
 )
 from starlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [tables, explore, fits, diagnostics, splits, leaderboard, deliveries, recommend, study,
-            approx, least_squares, drift, backtest, similar, factors, refresh, streaming]
+            approx, least_squares, drift, backtest, similar, factors, refresh,
+            as_delivered, activity, history, gains, integrity, tastes, streaming]
 
 
 def all_jobs() -> dict[str, Job]:

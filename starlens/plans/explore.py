@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,20 +110,25 @@ def popular_movie_matrix(spark: SparkSession, tables_dir: str, lo: int = 34, hi:
     return popular_cells(inputs.rated(spark, tables_dir), inputs.clean(spark, tables_dir), lo, hi, k)
 
 
-def column_names(movies: list[tuple[int, str | None]]) -> dict[int, str]:
-    """Column name per movie: its title, or title and id when titles collide
-    or the title is missing."""
-    seen: dict[str | None, int] = {}
-    for _, t in movies:
-        seen[t] = seen.get(t, 0) + 1
+def column_names(movies: list[tuple[int, str | None]], taken: Sequence[str] = ("user_id",)) -> dict[int, str]:
+    """Column name per movie: its title, or title and id where the title alone
+    would clash with another column, or is missing.
+
+    Names that differ only in case clash, as Spark and Parquet take them for one column.
+    """
+    titles = Counter((title or "").lower() for _, title in movies)
+    alone = {mid: title for mid, title in movies
+             if title and titles[title.lower()] == 1 and title.lower() not in taken}
+    used = {*taken, *(title.lower() for title in alone.values())}
     names = {}
-    for mid, t in movies:
-        if t is None or t == "":
-            names[mid] = f"[{mid}]"
-        elif seen[t] > 1:
-            names[mid] = f"{t} [{mid}]"
-        else:
-            names[mid] = t
+    for mid, title in movies:
+        name = alone.get(mid)
+        if name is None:
+            name = f"{title} [{mid}]" if title else f"[{mid}]"
+            while name.lower() in used:
+                name = f"{name} [{mid}]"
+            used.add(name.lower())
+        names[mid] = name
     return names
 
 

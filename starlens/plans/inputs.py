@@ -3,7 +3,7 @@ and parsed deliveries, each read from a folder of Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.latest import latest_per_key
@@ -21,6 +21,24 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ratings(ratings(spark, tables_dir))
 
 
+LAST_SECOND = 253402300799  # of the year 9999
+
+
+def with_time(rows: DataFrame) -> DataFrame:
+    """Rows whose ``rated_at`` is a time: after 1970 began, and before the year 10000."""
+    return rows.filter(F.col("rated_at").between(1, LAST_SECOND))
+
+
+def utc_day(seconds: str = "rated_at") -> Column:
+    """The UTC date of a number of seconds since 1970, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.col(seconds) / 86400).cast("int"))
+
+
+def dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ratings with a known time."""
+    return with_time(clean(spark, tables_dir))
+
+
 def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_movie_lines(read_table(spark, tables_dir, "movie_lines").select("line_id", "line"))[0]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import bin_index
 from starlens.plans.model import fit_baseline
-from starlens.plans.splits import Splits, study_splits
+from starlens.plans.splits import Splits, scoring_splits
 from starlens.plans.tuning import GRID, best_lambda as _best, grid_errors, lambda_curve, mark_best
 from starlens.workspace import Workspace, publish, publishes
 
@@ -25,21 +25,21 @@ FIXED_LAMBDA = 3.0
 
 def rmse_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n, n_unscored and rmse of the plain movie + user model, train -> test."""
-    s = study_splits(spark, tables_dir)
+    s = scoring_splits(spark, tables_dir)
     return grid_errors(s.train, s.test, movie_user_lambdas=[0.0]).select("n", "n_unscored", "rmse")
 
 
 @publishes
 def sweep_movie_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie-effect model at every lambda of the grid."""
-    s = study_splits(spark, tables_dir)
+    s = scoring_splits(spark, tables_dir)
     return publish(lambda_curve(s.train, s.test, ("movie",), GRID), out_dir, "movie_lambda_curve")
 
 
 @publishes
 def sweep_movie_user_lambda(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rmse of the shrunk movie + user model at every lambda of the grid."""
-    s = study_splits(spark, tables_dir)
+    s = scoring_splits(spark, tables_dir)
     return publish(lambda_curve(s.train, s.test, ("movie", "user"), GRID), out_dir, "movie_user_lambda_curve")
 
 
@@ -52,7 +52,7 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
 def final_validation_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit on dev at every lambda and score validation; best row marked.
     The lambda is chosen on validation itself, so its rmse is optimistic."""
-    s = study_splits(spark, tables_dir)
+    s = scoring_splits(spark, tables_dir)
     curve = mark_best(lambda_curve(s.dev, s.validation, ("movie", "user"), GRID))
     return publish(curve, out_dir, "validation_lambda_curve")
 
@@ -66,7 +66,7 @@ def final_score(splits: Splits, lam: float) -> DataFrame:
 def final_validation_fixed_lambda(spark: SparkSession, tables_dir: str, lam: float | None = None) -> DataFrame:
     """Unbiased final score. Without ``lam`` the penalty is the best one on
     test, chosen before validation is looked at."""
-    s = study_splits(spark, tables_dir)
+    s = scoring_splits(spark, tables_dir)
     if lam is None:
         curve = lambda_curve(s.train, s.test, ("movie", "user"), GRID)
         lam = _best(curve).first()["lambda"]
@@ -128,14 +128,14 @@ def leaderboard_rows(errs: DataFrame) -> DataFrame:
 def model_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six labelled error rows comparing the baselines, in order."""
     ws = Workspace(spark)
-    return publish(leaderboard(study_splits(spark, tables_dir, ws), ws), out_dir, "leaderboard")
+    return publish(leaderboard(scoring_splits(spark, tables_dir, ws), ws), out_dir, "leaderboard")
 
 
 def effects_gain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard rows 1-3: how much movie and user effects improve on the
     average. Only the three models needed are scored."""
     ws = Workspace(spark)
-    s = study_splits(spark, tables_dir, ws)
+    s = scoring_splits(spark, tables_dir, ws)
     errs = ws.stage(grid_errors(s.train, s.test, mean=True, movie_lambdas=[0.0], movie_user_lambdas=[0.0])
                     .withColumn("eval_set", F.lit("test")), "errors")
     rows = [
@@ -155,7 +155,7 @@ def error_by_user_activity(spark: SparkSession, tables_dir: str, bins: int = 10)
     edges in ratings), model, n (test rows) and rmse.
     """
     ws = Workspace(spark)
-    s = study_splits(spark, tables_dir, ws)
+    s = scoring_splits(spark, tables_dir, ws)
     train, test = s.train, s.test
     activity = train.groupBy("user_id").agg(F.count("*").alias("n_u"))
     bounds = activity.agg(F.min(F.log10("n_u")).alias("lo"), F.max(F.log10("n_u")).alias("hi")).first()

@@ -8,8 +8,9 @@ adds up movie counts and sums per file, and computes user effects only for
 the users that a file has ratings of.
 
 The results of a step are stored under a digest of the snapshot and of all files so
-far. So a stopped run goes on after its last finished step, a new file costs one
-file's work, and changed inputs are never mistaken for finished ones.
+far. The files of a step are finished together, and a stopped run goes on behind the last
+table that its step has written. A new file costs one file's work, and changed
+inputs are never mistaken for finished ones.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.operators.latest import nulls_oldest
+from starlens.operators.latest import latest_per_key, nulls_oldest
 from starlens.plans import inputs
 from starlens.plans.fits import effects_long
 from starlens.plans.model import Baseline, fit_baseline
@@ -41,8 +42,10 @@ def rating_versions(base: DataFrame, lines: DataFrame, first: int) -> DataFrame:
     version counts for the files ``since`` <= file < ``until``; the ones still valid
     after the last file have no ``until``. The order is that of merged deliveries.
     """
-    new = lines.select("user_id", "movie_id", "rating", "rated_at", F.lit("delivery").alias("source"), "line_id", "at")
-    both = base.select(*MERGED_COLUMNS, F.lit(first - 1).alias("at")).unionByName(new.distinct())
+    # Of a file's lines for one pair only the latest can count; the others end in the tasks that read them.
+    new = latest_per_key(lines, ["user_id", "movie_id", "at"], [F.col("rated_at"), F.col("line_id"), F.col("rating")],
+                         ["rating", "rated_at", "line_id"]).withColumn("source", F.lit("delivery"))
+    both = base.select(*MERGED_COLUMNS, F.lit(first - 1).alias("at")).unionByName(new.select(*MERGED_COLUMNS, "at"))
     rank = F.struct(*nulls_oldest("rated_at"), F.col("source") == "delivery", F.coalesce("line_id", F.lit(-1)), "rating")
     pair = Window.partitionBy("user_id", "movie_id").orderBy("at")
     so_far = pair.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,7 +127,7 @@ def daily_model_refresh(spark: SparkSession, tables_dir: str, lam: float = 3.0,
         old = before.read("versions").where("until IS NULL") if done else merge_latest(clean, lines.limit(0))
         new = lines.where(F.col("at").between(done, end - 1))
         versions = now.table("versions", lambda: rating_versions(old, new, done))
-        scores = score_files(versions, new, snapshot, Workspace(spark), done, end, lam)
+        scores = score_files(versions, new, snapshot, now, done, end, lam)
         now.table("scores", lambda: before.read("scores").unionByName(scores) if done else scores)
         done = end
 

@@ -87,6 +87,15 @@ def study_splits(spark: SparkSession, tables_dir: str, ws: Workspace | None = No
     return make_splits(inputs.clean(spark, tables_dir), ws or Workspace(spark))
 
 
+def scoring_splits(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> Splits:
+    """Both holdouts for fitting and scoring models, which read their parts many times.
+
+    Each part that is asked for is written once, with only the three columns that models use."""
+    ws = ws or Workspace(spark)
+    ratings = inputs.clean(spark, tables_dir).select("user_id", "movie_id", "rating")
+    return Splits(ws.stage(ratings, "ratings"), ws, write_parts=True)
+
+
 def stratified_holdout(spark: SparkSession, tables_dir: str, p: float = 0.1, seed: int = 1) -> DataFrame:
     """Every clean rating with its stratum and whether it is held out."""
     return _holdout(inputs.clean(spark, tables_dir), p, seed).select(

@@ -15,6 +15,7 @@ lambda. The results are equal to separate fits at each lambda.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,24 +30,32 @@ def _lam(x: float) -> str:
     return str(x).replace(".", "_").replace("-", "m")
 
 
-def grid_errors(
+@dataclass
+class Predictions:
+    """Rows to score with what several models predict for them.
+
+    ``models`` names each prediction: (model, lambda, column). ``missing`` tells per model
+    when a row has none.
+    """
+
+    n_fit: int
+    rows: DataFrame
+    models: list[tuple[str, float | None, Column]]
+    missing: dict[str, Column]
+
+    def squared_errors(self) -> list[Column]:
+        """The sum of squared errors of each model, as aggregates ``sse_0``, ``sse_1``, ..."""
+        return [F.sum(F.pow(F.col("rating") - pred, 2)).alias(f"sse_{k}") for k, (_, _, pred) in enumerate(self.models)]
+
+
+def grid_predictions(
     fit: DataFrame,
     score: DataFrame,
     mean: bool = False,
     movie_lambdas: Sequence[float] = (),
     movie_user_lambdas: Sequence[float] = (),
-) -> DataFrame:
-    """Fit on ``fit`` and score ``score`` for every requested model.
-
-    Returns one row per (model, lambda): model is 'mean', 'movie' or
-    'movie_user'; n_fit is the number of fitted rows, n that of scored rows,
-    n_unscored the rows with no prediction (unknown movie or user), rmse NULL
-    when n_unscored > 0.
-
-    A row has no prediction for one penalty if it has none for any, so missing
-    ones are counted once per model. That leaves one running sum per penalty,
-    few enough for the aggregate to run as generated code.
-    """
+) -> Predictions:
+    """What the baselines fitted on ``fit`` predict for ``score``, from sums that all penalties share."""
     mu, n_fit = global_mean(fit)
     mu_c = F.lit(mu).cast("double")
     stats = movie_stats(fit.select("movie_id", "rating")).select(
@@ -65,33 +74,54 @@ def grid_errors(
     def b_i(l: float) -> Column:
         return F.col("s_i") / (F.col("n_i") + F.lit(float(l)))
 
-    specs: list[tuple[str, float | None, Column]] = []
+    models: list[tuple[str, float | None, Column]] = []
     missing = {}
     if mean:
         missing["mean"] = mu_c.isNull()
-        specs.append(("mean", None, mu_c))
+        models.append(("mean", None, mu_c))
     if movie_lambdas:
         missing["movie"] = F.col("n_i").isNull()
-        specs += [("movie", float(l), mu_c + b_i(l)) for l in movie_lambdas]
+        models += [("movie", float(l), mu_c + b_i(l)) for l in movie_lambdas]
     if movie_user_lambdas:
         missing["movie_user"] = F.col("n_i").isNull() | F.col("n_u").isNull()
-        specs += [("movie_user", float(l), mu_c + b_i(l) + F.col(f"u_{_lam(l)}") / (F.col("n_u") + F.lit(float(l))))
-                  for l in movie_user_lambdas]
+        models += [("movie_user", float(l), mu_c + b_i(l) + F.col(f"u_{_lam(l)}") / (F.col("n_u") + F.lit(float(l))))
+                   for l in movie_user_lambdas]
+    return Predictions(n_fit, x, models, missing)
 
-    wide = x.agg(
+
+def grid_errors(
+    fit: DataFrame,
+    score: DataFrame,
+    mean: bool = False,
+    movie_lambdas: Sequence[float] = (),
+    movie_user_lambdas: Sequence[float] = (),
+) -> DataFrame:
+    """Fit on ``fit`` and score ``score`` for every requested model.
+
+    Returns one row per (model, lambda): model is 'mean', 'movie' or
+    'movie_user'; n_fit is the number of fitted rows, n that of scored rows,
+    n_unscored the rows with no prediction (unknown movie or user), rmse NULL
+    when n_unscored > 0.
+
+    A row has no prediction for one penalty if it has none for any, so missing
+    ones are counted once per model. That leaves one running sum per penalty,
+    few enough for the aggregate to run as generated code.
+    """
+    found = grid_predictions(fit, score, mean, movie_lambdas, movie_user_lambdas)
+    wide = found.rows.agg(
         F.count("*").alias("n"),
-        *[F.count_if(c).alias(f"missing_{model}") for model, c in missing.items()],
-        *[F.sum(F.pow(F.col("rating") - pred, 2)).alias(f"sse_{k}") for k, (_, _, pred) in enumerate(specs)])
+        *[F.count_if(c).alias(f"missing_{model}") for model, c in found.missing.items()],
+        *found.squared_errors())
     rows = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(lam).cast("double").alias("lambda"),
-            F.lit(n_fit).cast("bigint").alias("n_fit"),
+            F.lit(found.n_fit).cast("bigint").alias("n_fit"),
             F.col("n").alias("n"),
             F.col(f"missing_{model}").alias("n_unscored"),
             F.when(F.col(f"missing_{model}") == 0, F.sqrt(F.col(f"sse_{k}") / F.col("n"))).alias("rmse"),
         )
-        for k, (model, lam, _) in enumerate(specs)
+        for k, (model, lam, _) in enumerate(found.models)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 

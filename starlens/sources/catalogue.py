@@ -7,6 +7,8 @@ genres. Lines are cut with ``split(line, '::', 3)`` instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,14 +48,15 @@ def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return movies, rejected
 
 
-def parse_catalogue_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_catalogue_lines(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Parse later catalogue deliveries ``(line_id, file_name, line)``.
 
     Returns every accepted line as ``(movie_id, title, genres, file_name, line_id)``
-    and the rejected ones with their text.
+    with the columns to ``keep``, and the rejected ones with their text.
     """
     cut = _cut(lines)
-    accepted = cut.filter(F.col("movie_id").isNotNull()).select("movie_id", "title", "genres", "file_name", "line_id")
+    accepted = cut.filter(F.col("movie_id").isNotNull()).select(
+        "movie_id", "title", "genres", "file_name", "line_id", *keep)
     return accepted, cut.filter(F.col("movie_id").isNull()).select("line_id", "file_name", "line")
 
 

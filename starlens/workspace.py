@@ -46,14 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def files_below(spark: SparkSession, path: str) -> list[str]:
-    """Path, size and modification time of every file at or below ``path``, in
-    order, from the file system that holds it; nothing if there is none."""
+    """Path, size and modification time of every data file at or below ``path``, in
+    order, from the file system that holds it; nothing if there is none.
+
+    Files that Spark does not read, such as the marker of a finished write, are left out."""
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     found, files = [], fs.listFiles(hpath, True)
     while files.hasNext():
         status = files.next()
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
         found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
     return sorted(found)
 
@@ -197,6 +201,7 @@ class Workspace:
             raise FileNotFoundError(f"table {name!r} is not complete in {self.root}")
         return self.spark.read.parquet(done)
 
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -242,9 +247,11 @@ def publish(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 
     An existing complete table there is kept and returned as it is, so a
     re-run over the same inputs changes nothing; remove the folder to
-    rebuild it. The job never replaces or removes anything under
-    ``out_dir``; an incomplete folder there is reported, not overwritten.
-    Without an ``out_dir`` the DataFrame is returned unwritten.
+    rebuild it. The table is first written as an attempt under ``<out_dir>/_attempts`` and
+    moved to its name when complete, so a stopped write never stands in the way of
+    the next one. Should something incomplete have the name, it is left alone
+    and the table stays where it was written. Without an ``out_dir`` the
+    DataFrame is returned unwritten.
     """
     if out_dir is None:
         return df
@@ -252,8 +259,8 @@ def publish(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/{name}"
     if _is_complete(spark, path):
         return spark.read.parquet(path)
+    written = write_once(df, f"{out_dir.rstrip('/')}/_attempts/{name}")
     hpath, fs = _fs(spark, path)
-    if fs.exists(hpath):
-        raise FileExistsError(f"{path} exists but is incomplete; remove it to rebuild")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    if not fs.exists(hpath) and fs.rename(_fs(spark, written)[0], hpath):
+        return spark.read.parquet(path)
+    return spark.read.parquet(written)
