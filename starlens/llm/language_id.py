@@ -20,7 +20,7 @@ from starlens.llm.arrow_rows import map_texts
 
 UNDETERMINED = "und"
 PIECE = 256
-LETTER_CODES = 126
+DENSE_CELLS = 1 << 26
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,15 +31,14 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 class Alphabet:
     """Maps characters to small codes: 0 for anything that is no letter, 1 for
-    letters outside the training texts, 2 and up for the known letters. Scripts with
-    more letters than codes share them, which keeps the automata's tables small."""
+    letters outside the training texts, and a code of its own from 2 on for each known letter."""
 
     def __init__(self, letters: str):
         self.letters = letters
-        codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-        codes[[ord(c) for c in letters]] = np.arange(len(letters)) % LETTER_CODES + 2
+        self.size = len(letters) + 2
+        codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.min_scalar_type(self.size), 0x110000)
+        codes[[ord(c) for c in letters]] = np.arange(len(letters)) + 2
         self.codes = codes
-        self.size = min(len(letters), LETTER_CODES) + 2
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the lower-cased texts, runs of other characters as one 0, and
@@ -85,13 +84,40 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+@dataclass
+class Moves:
+    """The next state by state * alphabet size + code, or -1.
+
+    ``cells`` holds every such number while there is room for that. Scripts with thousands of letters
+    have mostly empty rows; then ``keys`` lists the moves there are, in order, and ``cells`` where they lead.
+    """
+
+    cells: np.ndarray
+    keys: np.ndarray | None
+
+    @classmethod
+    def of(cls, keys: np.ndarray, to: np.ndarray, size: int) -> Moves:
+        if size <= DENSE_CELLS:
+            cells = np.full(size, -1, np.int32)
+            cells[keys] = to
+            return cls(cells, None)
+        order = np.argsort(keys)
+        return cls(to[order], keys[order])
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        if self.keys is None:
+            return self.cells[wanted]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.cells[at], -1)
+
+
 @dataclass
 class CrossParser:
-    """The automata of all languages in one transition table."""
+    """The automata of all languages with their moves in one table."""
 
     languages: list[str]
     letters: str
-    table: np.ndarray      # next state, or -1, by state * alphabet size + code
+    table: Moves
     roots: np.ndarray      # start state of each language
     bits: np.ndarray       # log2 of each language's training length
 
@@ -100,21 +126,20 @@ class CrossParser:
         """``samples`` holds texts by language; languages without a letter are left out."""
         seen = {c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()}
         alphabet = Alphabet("".join(sorted(seen)))
-        tables, roots, bits, languages, offset = [], [], [], [], 0
+        keys, targets, roots, bits, languages, offset = [], [], [], [], [], 0
         for lang in sorted(samples):
             codes = alphabet.encode(samples[lang])[0]
             if not codes.any():
                 continue
             moves = suffix_automaton(codes.tolist())
-            table = np.full((len(moves), alphabet.size), -1, np.int32)
-            for state, row in enumerate(moves):
-                table[state, list(row)] = [to + offset for to in row.values()]
-            tables.append(table)
+            for state, row in enumerate(moves, offset):
+                keys += [state * alphabet.size + code for code in row]
+                targets += [to + offset for to in row.values()]
             roots.append(offset)
             bits.append(np.log2(len(codes) + 1))
             languages.append(lang)
             offset += len(moves)
-        table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+        table = Moves.of(np.array(keys, np.int64), np.array(targets, np.int32), offset * alphabet.size)
         return cls(languages, alphabet.letters, table, np.array(roots, np.int32), np.array(bits))
 
     def costs(self, alphabet: Alphabet, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +162,7 @@ class CrossParser:
         for step in range(int(width[0]) if len(width) else 0):
             while live and width[live - 1] <= step:
                 live -= 1
-            code = codes[starts[:live] + step]
+            code = codes[starts[:live] + step].astype(np.int64)
             there = self.table[state[:, :live].astype(np.int64) * alphabet.size + code]
             broken = there < 0
             phrases[:, :live] += broken
@@ -153,17 +178,20 @@ class CrossParser:
 def sample_texts(labelled: DataFrame, id_col: str, text_col: str, lang_col: str,
                  chars_per_language: int, docs_per_language: int) -> dict[str, list[str]]:
     """A bounded training sample: hashed ids are dealt to ``docs_per_language``
-    slots per language, and the text with the smallest hash of each slot
-    gives its first ``chars_per_language / docs_per_language`` characters."""
+    slots per language, and the text with the smallest hash of each slot gives
+    ``chars_per_language / docs_per_language`` characters in a row, from a hashed place, so that
+    headers which many texts share are not learnt for the language. A repeated id gives one text."""
     share = max(1, chars_per_language // docs_per_language)
+    places_left = F.greatest(F.length(text_col) - share, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.lit("start"), id_col), places_left) + 1).cast("int")
     rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
             .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place"),
-                    F.substring(text_col, 1, share).alias("part")))
+                    F.substring(text_col, start, F.lit(share)).alias("part")))
     firsts = rows.groupBy("lang", F.pmod("place", F.lit(docs_per_language))).agg(F.min("place").alias("place"))
     places = sorted({r["place"] for r in firsts.select("place").collect()})
     samples: dict[str, list[str]] = {}
-    chosen = rows.where(F.col("place").isin(places)).distinct().collect() if places else []
-    for r in sorted(chosen, key=lambda r: (r["lang"], r["place"], r["part"])):
+    one_each = rows.where(F.col("place").isin(places)).groupBy("lang", "place").agg(F.min("part").alias("part"))
+    for r in one_each.orderBy("lang", "place").collect() if places else []:
         samples.setdefault(r["lang"], []).append(r["part"])
     return samples
 

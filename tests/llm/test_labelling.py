@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starlens.llm.fitted_sample import fit_on_sample
+from starlens.llm import language_id
 from starlens.llm.language_id import CrossParser, Alphabet, identify_languages, suffix_automaton
 from starlens.llm.quality import GradeModel, grade_texts
 from starlens.llm.toxicity import SparseModel, score_toxicity
@@ -58,6 +59,30 @@ def test_scripts_with_more_letters_than_codes_are_told_apart():
     assert [parser.languages[i] for i in costs.argmin(1)] == list("abcabc")
 
 
+def test_every_letter_is_its_own(monkeypatch):
+    # made up for the test: no two neighbours of the text stand together in the training text
+    letters = "".join(chr(0x4E00 + i) for i in range(300))
+    text = "".join(letters[(i * 7 + 126) % 300] for i in range(100))
+    found = []
+    for cells in (1 << 26, 0):  # all moves in a table, and only those there are
+        monkeypatch.setattr(language_id, "DENSE_CELLS", cells)
+        parser = CrossParser.fit({"a": [letters], "b": [text]})
+        costs, _ = parser.costs(Alphabet(parser.letters), [text, "x" + letters[:50]])
+        found.append((costs / parser.bits).tolist())
+    assert found[0] == found[1]
+    assert found[0][0][0] * 100 == pytest.approx(100) and found[0][0][1] * 100 == pytest.approx(1)
+
+
+def test_shared_headers_are_not_learnt(spark):
+    rng = random.Random(2)
+    langs = [list(WORDS)[i % 3] for i in range(120)]
+    header = prose(rng, 150)  # the same English header before every text
+    docs = table(spark, [header + " " + prose(rng, 600, lang) for lang in langs], lang=langs)
+    bare = table(spark, [prose(rng, 30, lang) for lang in langs], lang=langs)
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(bare, docs.union(docs)).collect()}
+    assert np.mean([found[i] == langs[i] for i in range(120)]) > 0.95
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(1)
     langs = [list(WORDS)[i % 3] for i in range(150)]
