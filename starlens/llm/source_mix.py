@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
                 source_col: str = "source", tempering: float = 0.5, total: int | None = None,
                 seed: int = 20, copy_col: str | None = "copy", text_col: str = "text") -> DataFrame:
     """The columns of ``docs``, with each row as often as drawn, and ``copy_col`` counting
-    its copies from 1 (None leaves that column out).
+    its copies from 1 (None leaves that column out). A column of that name in ``docs`` stays
+    as it is, and the count's name gets underscores behind it until it is free.
 
     ``weights`` gives a ``weight`` per ``source``; sources without one, or with none above 0,
     are left out. By default a source weighs its number of rows to the power
@@ -79,6 +80,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     own. Every row has a draw of its own, also without an id or when it repeats another
     row. Rows stand in random order.
     """
+    names = {c.lower() for c in docs.columns}
+    while copy_col and copy_col.lower() in names:
+        copy_col += "_"
     ws = Workspace(docs.sparkSession)
     # A written table has a known size, by which Spark decides whether to broadcast it.
     rates = ws.stage(repetition_rates(docs, source_col, weights, tempering, total)

@@ -44,6 +44,8 @@ def test_odd_rows_and_columns(spark):
     assert mixed.columns == [*docs.columns, "copy"]
     rows = mixed.collect()
     assert 1500 < len(rows) < 2500
+    again = mix_sources(docs.withColumn("Copy", F.lit("own")).withColumn("copy_", F.lit("too")))
+    assert again.columns == [*docs.columns, "Copy", "copy_", "copy__"] and again.where("Copy = 'own' AND copy__ >= 1").count() > 0
     assert {r["source"] for r in rows} == {None, "s0", "s1", "s2"}
     assert mix_sources(docs.limit(0)).count() == 0
     weights = spark.createDataFrame([("s0", 1.0), ("s1", -2.0)], "source string, weight double")
