@@ -8,7 +8,7 @@ the piece's kind needs; dynamic programming finds the cheapest cut.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterable
 from math import log10
 
 # Words people build passwords from, most common first.
@@ -32,12 +32,17 @@ DATE_GUESSES = log10(366 * 120)
 PIECE_GUESSES = log10(2)
 
 
-@lru_cache
-def word_costs(words: tuple[str, ...]) -> tuple[dict[str, float], int]:
-    costs: dict[str, float] = {}
-    for rank, word in enumerate(words, 1):
-        costs.setdefault(word, log10(rank + 1))
-    return costs, max(map(len, words), default=0)
+class WordCosts:
+    """log10 of the guesses for each word of a list, most common first."""
+
+    def __init__(self, words: Iterable[str]):
+        self.costs: dict[str, float] = {}
+        for rank, word in enumerate(words, 1):
+            self.costs.setdefault(word, log10(rank + 1))
+        self.longest = max(map(len, self.costs), default=0)
+
+
+COMMON = WordCosts(COMMON_WORDS)
 
 
 def _neighbours() -> dict[str, set[str]]:
@@ -66,7 +71,7 @@ def alphabet_size(value: str) -> int:
             + 10 * bool(re.search("[0-9]", value)) + 33 * bool(re.search(r"[^A-Za-z0-9]", value))) or 1
 
 
-def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> float:
+def guess_cost(value: str, words: WordCosts = COMMON) -> float:
     """log10 of the guesses for the cheapest way to build ``value``; 0 for the empty value.
 
     The work grows in proportion to the length. Words and dates are short. A repeat
@@ -74,7 +79,7 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     word or date that runs into it; any later start would pay for
     single characters that the run covers anyway.
     """
-    ranks, longest = word_costs(words)
+    ranks, longest = words.costs, words.longest
     lower = value.lower()
     plain = lower.translate(LEET)
     single = log10(alphabet_size(value))

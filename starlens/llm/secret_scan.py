@@ -14,25 +14,32 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlens.llm.arrow_rows import map_texts
-from starlens.llm.guess_cost import guess_cost
+from starlens.llm.guess_cost import COMMON, COMMON_WORDS, WordCosts, guess_cost
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# More may follow a credential name, as in DB_PASSWORD_PROD or secretKey; after short words only
+# More may stand around a credential name, as in DB_PASSWORD_PROD or secretKey; after short words only
 # behind a separator or a change of case, so that "author" and "passage" are no credentials.
-NAME = (r"(?:(?:pass(?:word|wd|phrase|code|wort)|(?:api|access|private)[_-]?key|credential)[\w.-]{0,128}+"
-        r"|(?:pass|pwd|secret|token|auth(?:orization)?)s?[0-9]*+(?:(?:[_.-]|(?-i:(?<=[a-z])(?=[A-Z])))[\w.-]{0,128}+)?)")
+CREDENTIAL = re.compile(
+    r"pass(?:word|wd|phrase|code|wort)|(?:api|access|private|secret|auth|signing|encryption)[_-]?key|credential"
+    r"|(?:pass|pwd|secret|token|auth(?:orization)?)s?[0-9]*+(?=$|[_.-]|(?-i:(?<=[a-z])(?=[A-Z])))",
+    re.IGNORECASE | re.ASCII)
 SCHEME = r"(?:bearer\x20|basic\x20)?"
-CONTEXT = re.compile(
-    NAME + r"""["']?(?:[\x20\t]*+(?:=>|[:=])|[\x20\t]++is[\x20\t])[\x20\t]*+""" + SCHEME
-    + r'(?:"' + SCHEME + r'(?P<double>(?:[^"\\\n]|\\.){6,}+)"' + "|'" + SCHEME + r"(?P<single>(?:[^'\\\n]|\\.){6,}+)'"
-    + r"""|["']?(?P<bare>[^\s"',;<>]{6,}))"""
-    + r"|://[^\s:/@]{1,64}:(?P<login>[^\s:/@]{6,})@", re.IGNORECASE | re.ASCII)
+# A whole name and what leads to its value. Each character is tried for one name only, so any length takes linear time.
+NAMED = re.compile(r"""(?<![\w.-])([\w.-]++)["']?(?:[\x20\t]*+(?:=>|[:=])|[\x20\t]++is[\x20\t])[\x20\t]*+""" + SCHEME,
+                   re.IGNORECASE | re.ASCII)
+VALUE = re.compile(
+    r'"' + SCHEME + r'(?P<double>(?:[^"\\\n]|\\.){6,}+)"' + "|'" + SCHEME + r"(?P<single>(?:[^'\\\n]|\\.){6,}+)'"
+    + r"""|["']?(?P<bare>[^\s"',;<>]{6,})""", re.IGNORECASE | re.ASCII)
+LOGIN = re.compile(r"://[^\s:/@]++:([^\s:/@]{6,}+)@")
+# What a program puts in place of a value: a call, an element, a dotted name or a type.
+CODE = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*(?:\(.*|\[.*)|[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "://")
 
@@ -47,11 +54,37 @@ def pattern_spans(text: str, lower: str) -> Iterator[tuple[int, int, str]]:
     yield from ((*m.span(), "hex") for m in HEX.finditer(text))
 
 
-def priced_values(text: str, lower: str) -> Iterator[tuple[int, int, float]]:
-    """Start, end and log10 of the guesses of every value in a credential context."""
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value behind the name of a credential, but for code."""
+    at = 0
+    while named := NAMED.search(text, at):
+        at = named.end()
+        if CREDENTIAL.search(named[1]) and (value := VALUE.match(text, at)):
+            at = value.end()
+            if not (value.lastgroup == "bare" and CODE.fullmatch(value["bare"])):
+                yield value.span(value.lastgroup)
+
+
+def priced_values(text: str, lower: str, words: WordCosts = COMMON) -> Iterator[tuple[int, int, float]]:
+    """Start, end and log10 of the guesses of every value in a credential context. None overlap."""
     if any(w in lower for w in CONTEXT_WORDS):
-        for m in CONTEXT.finditer(text):
-            yield *m.span(m.lastgroup), guess_cost(m[m.lastgroup])
+        end = 0
+        for a, b in sorted([*named_values(text), *(m.span(1) for m in LOGIN.finditer(text))]):
+            if a >= end:
+                yield a, b, guess_cost(text[a:b], words)
+                end = b
+
+
+def frequent_words(docs: DataFrame, text_col: str, count: int, least: int = 10) -> list[str]:
+    """The words that stand most often by themselves in all texts, most common first.
+
+    At most ``count`` words of 3 to 20 letters, each found ``least`` times or more. Parts of random
+    values are no words."""
+    token = F.explode(F.split(F.lower(F.col(f"`{text_col}`")), r"\s+"))
+    counts = docs.select(token.alias("token")).groupBy(
+        F.regexp_extract("token", r"^\p{L}{3,20}(?=\p{P}?$)", 0).alias("word")).count()
+    rows = counts.where((F.col("word") != "") & (F.col("count") >= least)).orderBy(F.desc("count"), "word").limit(count)
+    return [r["word"] for r in rows.collect()]
 
 
 def listed(spans: list[tuple[int, int, str]]) -> str:
@@ -61,25 +94,30 @@ def listed(spans: list[tuple[int, int, str]]) -> str:
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                 min_log10_guesses: float = 10.0) -> DataFrame:
+                 min_log10_guesses: float = 10.0, dictionary_words: int = 20_000) -> DataFrame:
     """``keep`` columns of every row of ``docs``, with the spans found in its text.
 
     ``base_spans`` are those of the fixed patterns and ``spans`` all of them, as
     text; ``n_assign``, ``n_access``, ``n_hex`` and ``n_guess`` count them by kind.
     A credential value is reported from ``min_log10_guesses`` on. ``hardest`` is the
-    highest log10 of guesses of any credential value, null without one. Positions
+    highest log10 of guesses of any credential value, null without one. Guesses know the
+    ``dictionary_words`` most frequent words of the texts themselves. Positions
     count code points, ends are exclusive. Null and empty texts have no spans.
     """
     names = {kind: f"n_{kind}" for kind in KINDS}
+    known = WordCosts((*COMMON_WORDS, *frequent_words(docs, text_col, dictionary_words)))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def make():
+        words = shared.value
+
         def scan(texts: pa.Array) -> dict:
             out = {c: [] for c in (*names.values(), "base_spans", "spans", "hardest")}
             for text in texts.to_pylist():
                 text = text or ""
                 lower = text.lower()
                 base = list(pattern_spans(text, lower))
-                priced = list(priced_values(text, lower))
+                priced = list(priced_values(text, lower, words))
                 spans = base + [(a, b, "guess") for a, b, cost in priced if cost >= min_log10_guesses]
                 for kind, name in names.items():
                     out[name].append(sum(s[2] == kind for s in spans))
