@@ -27,6 +27,7 @@ from starlens.workspace import Workspace
 SPACES = b"\t\n\v\f\r "
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 FIRST_PREFIX = 16
+PART_BYTES = 32 << 20
 
 
 def squeeze(text: bytes) -> bytes:
@@ -52,32 +53,35 @@ def equal_groups(texts: list[bytes]) -> Iterator[list[int]]:
                 todo.append((group, depth + width, 4 * width))
 
 
-def prefix_parts(texts: DataFrame, limit: int) -> Column:
-    """The shortest prefix of the squeezed ``text`` that about ``limit`` different texts share at most.
+def prefix_parts(texts: DataFrame, rows_limit: int, bytes_limit: int = PART_BYTES) -> Column:
+    """The shortest prefix of the squeezed ``text`` that no more than about ``rows_limit`` different
+    texts, or ``bytes_limit`` of them, share: a number hashed from it.
 
-    ``head`` holds the first prefix. Each pass counts the prefixes of one length
-    below those found too common, at most ``rows / limit`` of them, so the list
-    that the driver sees stays small. Equal texts have all prefixes in common and count once.
+    ``head`` holds the first prefix. Each pass counts the prefixes of one length below those found
+    too common, of which there are few, as each has that many texts. Equal texts have
+    all prefixes in common and count once. Only the numbers reach the driver and the plan.
     """
     squeezed = F.regexp_replace("text", SPACE_RUN, " ").cast("binary")
-    width, prefix, below, part = FIRST_PREFIX, F.col("head"), F.lit(True), F.col("head")
+    width, prefix, below, part = FIRST_PREFIX, F.col("head"), F.lit(True), F.xxhash64("head")
 
-    def shared(rows: DataFrame, size: Column) -> list[bytes]:
-        sizes = rows.groupBy(prefix.alias("prefix")).agg(size.alias("size"))
-        return [bytes(r["prefix"]) for r in sizes.where(F.col("size") > limit).select("prefix").collect()]
+    def shared(rows: DataFrame, count: Column, size: Column) -> list[int]:
+        sizes = rows.groupBy(F.xxhash64(prefix).alias("prefix")).agg(count.alias("count"), size.alias("size"))
+        common = (F.col("count") > 1) & ((F.col("count") > rows_limit) | (F.col("size") > bytes_limit))
+        return [r["prefix"] for r in sizes.where(common).select("prefix").collect()]
 
     while True:
         rows = texts.where(below & (F.octet_length(prefix) == width))
-        common = shared(rows, F.count("*"))
+        common = shared(rows, F.count("*"), F.sum(F.octet_length("text")))
         if common:
-            # Whole texts are read only where there are many rows.
-            common = shared(rows.where(prefix.isin(common)), F.approx_count_distinct(squeezed))
+            # Whole texts are read only where there are many.
+            different = F.approx_count_distinct(squeezed)
+            common = shared(rows.where(F.xxhash64(prefix).isin(common)), different, different * F.avg(F.octet_length("text")))
         if not common:
             return part
-        below = below & prefix.isin(common)
+        below = below & F.xxhash64(prefix).isin(common)
         width *= 4
         prefix = F.substring(squeezed, 1, width)
-        part = F.when(below, prefix).otherwise(part)
+        part = F.when(below, F.xxhash64(prefix)).otherwise(part)
 
 
 class Part:

@@ -10,16 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.workspace import Workspace
+
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                  max_rows: int, fit: Callable[[pa.Array, list[int]], Any]) -> Any:
+                  max_rows: int, fit: Callable[[pa.Array, list[int]], Any], max_bytes: int = 64 << 20) -> Any:
     """The model that ``fit(texts, labels)`` makes, in one task, of a sample.
 
     The sample is every labelled id when there are at most ``max_rows``, and
     otherwise the ids whose hash falls below the share that gives
     about that many. Rows with a null label or text are left out. An id that is repeated
-    gives one text, and the smallest of its labels, so the task holds no more than the
-    sample. Only the model comes back to the caller.
+    gives one text, and the smallest of its labels. Texts are used whole. If those of the sample
+    have more than ``max_bytes`` together, ids are taken in order of hash, passing over
+    those whose text does not fit any more, so the task never holds more than that. Only
+    the model comes back to the caller.
     """
     named = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()) \
         .groupBy(F.col(id_col).alias("_id")).agg(F.min(F.col(label_col).cast("int")).alias("_label"))
@@ -41,5 +45,14 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
               .where(F.col("_text").isNotNull()).join(F.broadcast(named), "_id")
               .groupBy("_id", "_label").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
               .select(F.xxhash64("_id").alias("_id"), "_label", "_text"))
+    sample = Workspace(docs.sparkSession).stage(sample, "sample", compression="zstd")
+    sizes = sample.select("_id", F.octet_length("_text").alias("size"))
+    if (sizes.agg(F.sum("size")).first()[0] or 0) > max_bytes:
+        fitting, left = [], max_bytes
+        for row in sizes.orderBy("_id").collect():  # no more than max_rows
+            if row["size"] <= left:
+                fitting.append((row["_id"],))
+                left -= row["size"]
+        sample = sample.join(F.broadcast(docs.sparkSession.createDataFrame(fitting, "_id long")), "_id", "left_semi")
     made = sample.repartition(1).mapInArrow(train, "model binary").first()
     return pickle.loads(made["model"]) if made else fit(pa.array([], pa.large_string()), [])

@@ -73,7 +73,16 @@ def test_equal_texts_do_not_lengthen_the_prefix(spark):
     text = "one long text that stands here many times " * 50
     rows = spark.createDataFrame([(text, bytearray(text[:16].encode()))] * 300, "text string, head binary")
     parts = rows.select(prefix_parts(rows, 64).alias("part")).distinct().collect()
-    assert [bytes(r["part"]) for r in parts] == [text[:16].encode()]
+    assert parts == rows.select(F.xxhash64("head")).distinct().collect()
+
+
+def test_parts_are_bounded_by_bytes(spark):
+    # made up for the test: few texts, but long ones that begin alike
+    texts = ["the same long beginning " * 5 + f"{i:02d} " + "x" * 20_000 for i in range(20)]
+    rows = spark.createDataFrame([(t, bytearray(t[:16].encode())) for t in texts], "text string, head binary")
+    part = prefix_parts(rows, 1000, bytes_limit=50_000)
+    sizes = rows.groupBy(part.alias("part")).agg(F.sum(F.length("text")).alias("size")).collect()
+    assert len(sizes) == 20 and max(r["size"] for r in sizes) < 50_000
 
 
 def test_copies_are_settled_while_a_part_is_read():

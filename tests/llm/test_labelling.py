@@ -172,6 +172,20 @@ def test_models_accept_blocks_without_words(texts):
     assert len(model.scorer()(pa.array(texts, pa.string()))) == len(texts)
 
 
+def test_the_training_task_is_bounded_by_bytes(spark):
+    # made up for the test: a few labelled texts are very long
+    texts = ["x" * (90_000 if i % 10 == 0 else 900) + str(i) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, grade int")
+
+    def trained(limit):
+        return fit_on_sample(docs, labels, "doc_id", "text", "grade", 1000, lambda t, m: t.to_pylist(), max_bytes=limit)
+
+    some = trained(200_000)
+    assert 100_000 < sum(map(len, some)) <= 200_000 and set(some) < set(texts)
+    assert set(trained(2_000_000)) == set(texts) and trained(10) == []
+
+
 def test_repeated_ids_do_not_swell_the_sample(spark):
     # made up for the test: one id holds most documents, and every label stands three times
     docs = spark.createDataFrame([(max(0, i - 2000), f"text {i}") for i in range(2100)], "doc_id long, text string")
