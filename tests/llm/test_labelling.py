@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starlens.llm.fitted_sample import fit_on_sample
-from starlens.llm import language_id
+from starlens.llm import language_id, quality, toxicity
 from starlens.llm.language_id import CrossParser, Alphabet, identify_languages, suffix_automaton
 from starlens.llm.quality import GradeModel, grade_texts
 from starlens.llm.toxicity import SparseModel, score_toxicity
@@ -103,6 +103,61 @@ def test_language_of_odd_rows(spark):
     assert identify_languages(docs.limit(0), docs).count() == 0
 
 
+def test_ordinal_weights_are_the_likeliest():
+    """At the fitted weights and thresholds no small step makes the ratings likelier."""
+    rng = random.Random(11)
+    grades = [rng.randrange(3) for _ in range(200)]
+    texts = pa.array([" ".join(rng.choice(["good", "fine", "bad", "poor"][max(0, 2 - g):4 - g]) for _ in range(4)) for g in grades])
+    model = GradeModel.fit(texts, grades, bits=6, steps=6000, rate=0.02, decay=0.01)
+    doc, bucket, value = quality.features(texts, 6)
+
+    def loss(weights, thresholds):
+        total = 0.0
+        for i, grade in enumerate(grades):
+            margin = sum(weights[b] * v for b, v in zip(bucket[doc == i], value[doc == i]))
+            above = [1.0, *(1 / (1 + np.exp(t - margin)) for t in thresholds), 0.0]
+            total -= np.log(above[grade] - above[grade + 1])
+        return total / len(grades) + 0.01 / 2 * (weights ** 2).sum()
+
+    weights = model.weights.astype(float)
+    for k in sorted(set(bucket.tolist())):
+        step = np.eye(64)[k] * 1e-3
+        assert abs(loss(weights + step, model.thresholds) - loss(weights - step, model.thresholds)) / 2e-3 < 2e-3
+    for step in np.eye(2) * 1e-3:
+        assert abs(loss(weights, model.thresholds + step) - loss(weights, model.thresholds - step)) / 2e-3 < 2e-3
+
+
+def test_sparse_weights_equal_a_plain_version():
+    """The same update written for one weight at a time, over the same order of texts."""
+    rng = random.Random(12)
+    texts = pa.array([prose(rng, 8, "en" if i % 3 else "de") for i in range(80)])
+    labels = [int(i % 3 == 0) for i in range(80)]
+    model = SparseModel.fit(texts, labels, bits=10, alpha=0.5, l1=0.7, l2=0.1, epochs=3)
+    bucket, begin = toxicity.features(texts, 10)
+    z, n = {}, {}
+
+    def weight(k):
+        pull = 0.0 if k is None else 0.7
+        if abs(z.get(k, 0.0)) <= pull:
+            return 0.0
+        shrunk = z[k] - (pull if z[k] > 0 else -pull)
+        return -shrunk / ((1 + n[k] ** 0.5) / 0.5 + (0.0 if k is None else 0.1))
+
+    order = np.random.default_rng(17)
+    for _ in range(3):
+        for row in order.permutation(80):
+            keys = [None, *bucket[begin[row]:begin[row + 1]].tolist()]
+            weights = {k: weight(k) for k in keys}
+            error = 1 / (1 + np.exp(-sum(weights.values()))) - labels[row]
+            for k in keys:
+                before = n.get(k, 0.0)
+                z[k] = z.get(k, 0.0) + error - ((before + error ** 2) ** 0.5 - before ** 0.5) / 0.5 * weights[k]
+                n[k] = before + error ** 2
+    expected = {k: weight(k) for k in sorted(k for k in z if k is not None) if weight(k)}
+    assert model.buckets.tolist() == list(expected) and len(expected) > 5
+    assert model.weights == pytest.approx(list(expected.values())) and model.intercept == pytest.approx(weight(None))
+
+
 def graded(rng: random.Random, grade: int) -> str:
     """Text with more shouting the lower its grade."""
     return " ".join(w if rng.random() < 0.25 * (grade + 1) else w.upper() + "!!"
