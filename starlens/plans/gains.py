@@ -24,7 +24,7 @@ def poisson_weight(*keys: str | Column) -> Column:
     return sum((at >= int(sum(chances[:k + 1]) * steps)).cast("int") for k in range(len(chances)))
 
 
-def gain_intervals(errors: DataFrame, models: list[str], draws: int = 2000, seed: int = 1) -> DataFrame:
+def gain_intervals(errors: DataFrame, models: list[str], draws: int = 1000, seed: int = 1) -> DataFrame:
     """(base, model, n_users, gain, gain_low, gain_high) for every two of ``models``, the earlier one being ``base``.
 
     ``errors`` has per ``user_id`` the number of scored rows ``n`` and a sum of squared errors
@@ -57,7 +57,7 @@ def gain_intervals(errors: DataFrame, models: list[str], draws: int = 2000, seed
         "base string, model string, n_users bigint, gain double, gain_low double, gain_high double")
 
 
-def model_gain_intervals(spark: SparkSession, tables_dir: str, draws: int = 2000, seed: int = 1) -> DataFrame:
+def model_gain_intervals(spark: SparkSession, tables_dir: str, draws: int = 1000, seed: int = 1) -> DataFrame:
     """How much lower each baseline's error is than an earlier one's, with a 95 % interval over the scored users."""
     ws = Workspace(spark)
     clean = ws.stage(inputs.clean(spark, tables_dir).select("user_id", "movie_id", "rating"), "clean")
