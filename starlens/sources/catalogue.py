@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import split_fixed, whole_number
 from starlens.operators.latest import latest_per_key
+from starlens.operators.topk import global_positions
+from starlens.workspace import Workspace
 
 MOVIE_COLUMNS = ["movie_id", "title", "genres", "line_id"]
 
@@ -91,11 +93,14 @@ def load_movies(lines: DataFrame) -> DataFrame:
 
 
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless ``::`` catalogue text file as ``(line_id, line)``.
+    """Read headerless ``::`` catalogue text, a file or a folder of them, as ``(line_id, line)``.
 
-    ``line_id`` grows with a line's position within a file, so for a single
-    file the later of two lines with the same id wins, as in the file.
+    ``line_id`` numbers the lines by file path and then by place, from 1, so the later of two
+    lines with the same id wins, also when they stand in different files or a large file is
+    read in parts. The numbered lines are written once.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
-    )
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"))
+    placed = global_positions(lines, [F.asc("file"), F.asc("start"), F.asc("row")], Workspace(spark).stage, "movie_text")
+    return placed.select(F.col("pos").alias("line_id"), "line")
