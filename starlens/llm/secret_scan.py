@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm.arrow_rows import map_texts
 from starlens.llm.guess_cost import COMMON, COMMON_WORDS, WordCosts, guess_cost
+from starlens.workspace import Workspace
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -83,8 +84,10 @@ def frequent_words(docs: DataFrame, text_col: str, count: int, least: int = 10)
     token = F.explode(F.split(F.lower(F.col(f"`{text_col}`")), r"\s+"))
     counts = docs.select(token.alias("token")).groupBy(
         F.regexp_extract("token", r"^\p{L}{3,20}(?=\p{P}?$)", 0).alias("word")).count()
-    rows = counts.where((F.col("word") != "") & (F.col("count") >= least)).orderBy(F.desc("count"), "word").limit(count)
-    return [r["word"] for r in rows.collect()]
+    known = counts.where((F.col("word") != "") & (F.col("count") >= least)).orderBy(F.desc("count"), "word").limit(count)
+    # Written first: a direct collect would send that many words of every task to the driver.
+    rows = Workspace(docs.sparkSession).stage(known, "words").collect()
+    return [r["word"] for r in sorted(rows, key=lambda r: (-r["count"], r["word"]))]
 
 
 def listed(spans: list[tuple[int, int, str]]) -> str:
