@@ -5,7 +5,8 @@ lists of the centres nearest to it. Within a list, vectors are turned by a
 random rotation that spreads their length evenly over the columns, and are read one block of
 columns at a time. After each block a hypothesis test on the distance so far
 drops the candidates that are too far away, so most are never read to the end.
-What is too far follows from a sample of the vectors. Queries that find too few
+What is too far follows from a sample of the vectors. A list whose farthest member is certainly too
+far is not looked at, which spares most of them where vectors form clusters. Queries that find too few
 look at all lists, and then only what is certainly too far is dropped.
 
 One more column makes all vectors equally long; the nearest by distance are
@@ -77,6 +78,22 @@ class Index:
                 least[i:i + 256] = -np.partition(-(queries[i:i + 256] @ self.sample.T), count - 1, axis=1)[:, count - 1]
         return least
 
+    def off_centre(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """How far each vector is from the centre of its list."""
+        return np.linalg.norm(self.turned(vectors, False) - self.centres[lists], axis=1)
+
+    def within_reach(self, queries: np.ndarray, lists: np.ndarray, radii: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Which of each query's ``lists`` may have members whose inner product is at least its ``reach``.
+
+        ``radii`` are the greatest distances of members from their centres. Rounding is allowed for."""
+        turned = self.turned(queries, True).astype(np.float64)
+        size = (turned ** 2).sum(1)
+        centres = self.centres.astype(np.float64)
+        apart = size[:, None] + (centres ** 2).sum(1) - 2 * turned @ centres.T
+        nearest = np.sqrt(np.maximum(np.take_along_axis(apart, lists, 1), 0)) - radii[lists]
+        farthest = np.sqrt(np.maximum(size + self.length ** 2 - 2 * reach, 0))
+        return nearest <= (farthest + 1e-3 * (self.length + np.sqrt(size)))[:, None]
+
 
 def adaptive_scan(queries: np.ndarray, points: np.ndarray, bound: np.ndarray,
                   certain: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -190,16 +207,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     probes = math.ceil(probe_share * lists) + 1
     index = spark.sparkContext.broadcast(Index.fit(matrix(sample["vector"]), shape["square"] ** 0.5, lists))
 
-    def assign(count: int, as_queries: bool):
+    def assign(count: int, as_queries: bool, radii: np.ndarray | None = None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = matrix(batch.column(1))
                 near = index.value.lists(own, as_queries, count)
                 rows = np.repeat(np.arange(len(near)), near.shape[1])
-                columns = [pa.array(near.ravel().astype(np.int32)), *(c.take(pa.array(rows)) for c in batch.columns)]
+                chosen = near.ravel()
                 if as_queries:
                     # More than asked for, as a query may be in the sample itself and some lists are not looked at.
-                    columns.append(pa.array(index.value.reach(own, 2 * (k + 1))[rows]))
+                    reach = index.value.reach(own, 2 * (k + 1))
+                    if radii is not None:
+                        kept = index.value.within_reach(own, near, radii, reach).ravel()
+                        rows, chosen = rows[kept], chosen[kept]
+                columns = [pa.array(chosen.astype(np.int32)), *(c.take(pa.array(rows)) for c in batch.columns)]
+                if as_queries:
+                    columns.append(pa.array(reach[rows]))
                 yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "reach"][:len(columns)])
         return run
 
@@ -231,9 +254,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     placed = ws.stage(points.mapInArrow(assign(1, False), f"list int, id long, vector {kind}"), "lists")
     wanted = sound_vectors(queries, id_col, vector_col).where(fits).distinct()
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            off = index.value.off_centre(matrix(batch.column(1)), batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(off.astype(np.float64))], ["list", "off"])
+
+    # one number per list
+    sizes = placed.select("list", "vector").mapInArrow(spread, "list int, off double").groupBy("list").agg(F.max("off").alias("off"))
+    radii = np.zeros(lists)
+    for row in sizes.collect():
+        radii[row["list"]] = row["off"]
+
     def search(some: DataFrame, count: int, certain: bool, name: str) -> DataFrame:
         """What some queries find in the ``count`` lists nearest to them."""
-        asked = some.mapInArrow(assign(count, True), f"list int, id long, vector {kind}, reach double")
+        asked = some.mapInArrow(assign(count, True, None if certain else radii), f"list int, id long, vector {kind}, reach double")
         # Long lists, and lists that many queries look at, are cut into blocks that meet in pairs.
         sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
         turns = asked.groupBy("list").agg(F.ceil(F.count("*") / (32 * block_queries)).cast("int").alias("turns"))

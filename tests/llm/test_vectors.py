@@ -58,6 +58,29 @@ def test_neighbours_come_from_the_lists(spark, monkeypatch):
     assert found_by(spark, vectors) == {}
 
 
+def test_lists_out_of_reach_are_spared():
+    # made up for the test: vectors in clusters, and the same number without any
+    rng = np.random.default_rng(10)
+    clusters = rng.normal(size=(40, 16)) * 3
+    share = {}
+    for kind, vectors in (("clusters", clusters[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 16)) * 0.2),
+                          ("none", rng.normal(size=(4000, 16)))):
+        vectors = vectors.astype(np.float32)
+        index = vector_search.Index.fit(vectors[::4], float(np.linalg.norm(vectors, axis=1).max()), 40)
+        own = index.lists(vectors, False, 1)[:, 0]
+        radii = np.zeros(40)
+        np.maximum.at(radii, own, index.off_centre(vectors, own))
+        queries = vectors[:200]
+        reach = index.reach(queries, 22)
+        near = index.lists(queries, True, 40)
+        kept = np.zeros((200, 40), bool)
+        np.put_along_axis(kept, near, index.within_reach(queries, near, radii, reach), 1)
+        query, point = np.nonzero(queries.astype(np.float64) @ vectors.astype(np.float64).T >= reach[:, None])
+        assert kept[query, own[point]].all()
+        share[kind] = kept.mean()
+    assert share["clusters"] < 0.3 <= share["none"]
+
+
 def test_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [
         (100, None), (101, []), (102, [0.0, 0.0]), (103, [float("nan"), 1.0]), (104, [float("inf"), 1.0]),
