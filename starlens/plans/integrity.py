@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +74,17 @@ def user_marks(dated: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("n", "movie_id", "day"))).alias("marks"))
 
 
-def alike_sets(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between different sets with at least 4 of every 5 marks in common; each set has a ``key``.
+def alike_sets(sets: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links (a, b) that join all different sets with at least 4 of every 5 marks in common; each set has a ``key``.
 
     Sets this alike share one of their rarest marks: at most a fifth of a set can be missing from the other, so
     one of the first fifth and one more must be common, and two of the first fifth and two more. Small sets
     meet by such pairs of marks, which keeps a popular movie's day from bringing all its users together; large
     ones by single marks. Whoever meets is then compared in full, so nothing is missed or taken for granted.
+
+    All who meet are first compared with the lowest key there. Those linked to it are in one group, and their
+    links among each other add nothing, so only the others are compared with everyone: a large
+    group of near copies takes work in proportion to its size.
     """
     size, marks = F.col("size"), F.col("marks")
     sized = sets.withColumn("size", F.size("marks")).where(size >= 4)  # smaller sets this alike are equal
@@ -90,14 +96,23 @@ def alike_sets(sets: DataFrame) -> DataFrame:
         F.slice(rare, i + 2, F.size(rare)), lambda other: F.xxhash64(m, other))))
     points = F.concat(F.when(size <= PAIRED_UP_TO * 5 / 4, pairs).otherwise(F.array().cast("array<bigint>")),
                       F.when(size > PAIRED_UP_TO, singles).otherwise(F.array().cast("array<bigint>")))
-    listed = sized.select("key", "size", F.explode(F.array_distinct(points)).alias("point"))
-    one, other = listed.toDF("a", "size_a", "point"), listed.toDF("b", "size_b", "point")
-    close = (F.col("size_a") * 5 >= F.col("size_b") * 4) & (F.col("size_b") * 5 >= F.col("size_a") * 4)
-    met = one.join(other, "point").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
-    shared = F.size(F.array_intersect("marks_a", "marks_b"))
-    in_all = F.size("marks_a") + F.size("marks_b") - shared
-    return met.join(sets.toDF("a", "marks_a"), "a").join(sets.toDF("b", "marks_b"), "b").where(
-        shared * 5 >= in_all * 4).select("a", "b")
+    listed = stage(sized.select("key", "size", F.explode(F.array_distinct(points)).alias("point")), "points")
+
+    def linked(met: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect("marks_a", "marks_b"))
+        in_all = F.size("marks_a") + F.size("marks_b") - shared
+        return met.distinct().join(sets.toDF("a", "marks_a"), "a").join(sets.toDF("b", "marks_b"), "b").where(
+            shared * 5 >= in_all * 4).select("a", "b")
+
+    first = listed.groupBy("point").agg(F.min("key").alias("a"))
+    to_first = stage(linked(listed.join(first, "point").where("key > a").select("a", F.col("key").alias("b"))), "first-links")
+    placed = listed.join(first, "point").join(to_first.withColumnRenamed("b", "key").withColumn("near", F.lit(True)),
+                                              ["a", "key"], "left")
+    others = placed.where("near IS NULL AND key > a").select("point", F.col("key").alias("one"), F.col("size").alias("size_one"))
+    close = (F.col("size") * 5 >= F.col("size_one") * 4) & (F.col("size_one") * 5 >= F.col("size") * 4)
+    met = others.join(listed, "point").where((F.col("one") != F.col("key")) & close).select(
+        F.least("one", "key").alias("a"), F.greatest("one", "key").alias("b"))
+    return to_first.union(linked(met))
 
 
 def coordinated_users(dated: DataFrame, ws: Workspace) -> DataFrame:
@@ -107,7 +122,7 @@ def coordinated_users(dated: DataFrame, ws: Workspace) -> DataFrame:
     known = user_marks(dated).where(F.size("marks") >= 2)
     users = ws.stage(known.withColumn("print", F.sha2(F.to_json("marks"), 256)), "marks")
     sets = ws.stage(users.groupBy("print").agg(F.min("user_id").alias("key"), F.first("marks").alias("marks")), "sets")
-    roots = linked_groups(alike_sets(sets.select("key", "marks")), ws.stage)
+    roots = linked_groups(alike_sets(sets.select("key", "marks"), ws.stage), ws.stage)
     named = sets.select("print", "key").join(roots, "key", "left").select("print", F.coalesce("root", "key").alias("group_id"))
     members = users.select("user_id", "print", F.size("marks").cast("long").alias("n_marks")).join(named, "print")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
