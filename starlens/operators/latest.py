@@ -23,9 +23,10 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    ``order`` holds non-null expressions (map NULLs to a flag first). Rows
-    equal in the whole ``order`` tuple are ranked by their payload too, so
-    the result does not depend on row order or partitioning.
+    In ``order`` a NULL counts as lowest. Plain columns are sorted as they are, while
+    an expression adds a column to every row. Rows equal in the whole ``order``
+    tuple are ranked by their payload too, so the result does not depend on row
+    order or partitioning.
     """
     w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order], *[F.col(c).desc() for c in payload])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*keys, *payload)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.plans import inputs
-from starlens.plans.model import fit_baseline, global_mean, movie_effects, user_effects
+from starlens.plans.model import Baseline, fit_baseline, global_mean, movie_effects
+from starlens.workspace import Workspace
+
+
+def snapshot_model(spark: SparkSession, tables_dir: str, lam: float) -> Baseline:
+    """The movie + user model of the clean ratings, which are written once, as fitting reads them several times."""
+    clean = inputs.clean(spark, tables_dir).select("user_id", "movie_id", "rating")
+    return fit_baseline(Workspace(spark).stage(clean, "clean"), ("movie", "user"), lam)
 
 
 def fit_global_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +35,7 @@ def fit_movie_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_movie_user_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(user_id, b_u, n_u): each user's mean residual after mu and b_i."""
-    clean = inputs.clean(spark, tables_dir)
-    mu, _ = global_mean(clean)
-    return user_effects(clean, movie_effects(clean, mu, 0.0), mu, 0.0)
+    return snapshot_model(spark, tables_dir, 0.0).users
 
 
 def effects_long(movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -45,13 +50,13 @@ def effects_long(movies: DataFrame, users: DataFrame) -> DataFrame:
 def fit_regularized_movie_user_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Movie and user effects shrunk by one shared penalty, users built on
     the shrunk movie effects."""
-    model = fit_baseline(inputs.clean(spark, tables_dir), ("movie", "user"), lam)
+    model = snapshot_model(spark, tables_dir, lam)
     return effects_long(model.movies, model.users)
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction mu + b_i + b_u (lambda 0, fitted on the clean snapshot) for
     every valid delivery line; NULL for an unknown movie or user."""
-    model = fit_baseline(inputs.clean(spark, tables_dir), ("movie", "user"), 0.0)
+    model = snapshot_model(spark, tables_dir, 0.0)
     lines = inputs.deliveries(spark, tables_dir).select("line_id", "user_id", "movie_id", "rating")
     return model.predict(lines).select("line_id", "user_id", "movie_id", "rating", "pred")

@@ -11,7 +11,8 @@ least-squares fit (see ``least_squares`` for that).
 
 Movie effects come from the sufficient statistics (n_i, t_i = sum of
 ratings): b_i = (t_i - n_i * mu) / (n_i + lambda). The statistics are one
-partial aggregate, so a hot movie costs no more than any other.
+partial aggregate, so a hot movie costs no more than any other. Where effects
+are attached to single ratings, a hot movie's ratings are spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.operators.spread import Spread, popular_keys, spread_of
+
 
 def global_mean(fit: DataFrame) -> tuple[float | None, int]:
     """Mean rating and row count; two scalars from one aggregate."""
@@ -35,6 +38,14 @@ def movie_stats(fit: DataFrame) -> DataFrame:
         F.count("*").alias("n_i"), F.sum("rating").alias("t_i"))
 
 
+def mean_and_spread(fit: DataFrame) -> tuple[float | None, int, Spread]:
+    """``global_mean`` and how to deal out ratings like these for joins, from one aggregate."""
+    row = movie_stats(fit).agg(
+        (F.sum("t_i") / F.sum("n_i")).alias("mu"), F.coalesce(F.sum("n_i"), F.lit(0)).alias("n"),
+        F.coalesce(F.max("n_i"), F.lit(0)).alias("most"), popular_keys("movie_id", "n_i").alias("popular")).first()
+    return row["mu"], row["n"], spread_of(fit, row["n"], row["most"], row["popular"])
+
+
 def shrunk(total: Column, n: Column, mu: float, lam: float) -> Column:
     """(total - n * mu) / (n + lam): a mean residual shrunk toward zero."""
     return (total - n * F.lit(mu)) / (n + F.lit(float(lam)))
@@ -46,11 +57,12 @@ def movie_effects(fit: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
         "movie_id", shrunk(F.col("t_i"), F.col("n_i"), mu, lam).alias("b_i"), "n_i")
 
 
-def user_effects(fit: DataFrame, movies: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
+def user_effects(fit: DataFrame, movies: DataFrame, mu: float, spread: Spread, lam: float = 0.0) -> DataFrame:
     """(user_id, b_u, n_u): each user's mean residual after mu and b_i."""
-    resid = fit.join(movies.select("movie_id", "b_i"), "movie_id").select(
+    rated = fit.select("user_id", "movie_id", "rating")
+    resid = spread.join(rated, movies.select("movie_id", "b_i"), "movie_id", "user_id").select(
         "user_id", (F.col("rating") - F.lit(mu) - F.col("b_i")).alias("r"))
-    return resid.groupBy("user_id").agg(
+    return spread.by(resid, "user_id").groupBy("user_id").agg(
         (F.sum("r") / (F.count("*") + F.lit(float(lam)))).alias("b_u"),
         F.count("*").alias("n_u"))
 
@@ -63,6 +75,7 @@ class Baseline:
     mu: float | None
     n: int
     lam: float
+    spread: Spread
     movies: DataFrame | None = None
     users: DataFrame | None = None
 
@@ -75,10 +88,10 @@ class Baseline:
         pred = F.lit(self.mu).cast("double")
         x = df
         if self.movies is not None:
-            x = x.join(self.movies.select("movie_id", F.col("b_i").alias("_b_i")), "movie_id", "left")
+            x = self.spread.join(x, self.movies.select("movie_id", F.col("b_i").alias("_b_i")), "movie_id", "user_id", "left")
             pred = pred + F.col("_b_i")
         if self.users is not None:
-            x = x.join(self.users.select("user_id", F.col("b_u").alias("_b_u")), "user_id", "left")
+            x = self.spread.join(x, self.users.select("user_id", F.col("b_u").alias("_b_u")), "user_id", how="left")
             pred = pred + F.col("_b_u")
         return x.withColumn(out, pred).drop("_b_i", "_b_u").select(*df.columns, out)
 
@@ -87,12 +100,12 @@ def fit_baseline(fit: DataFrame, effects: Sequence[str] = ("movie", "user"), lam
     """Fit mu and the requested effects ('movie', 'user') with penalty lam."""
     if "user" in effects and "movie" not in effects:
         raise ValueError("user effects are fitted on top of movie effects")
-    mu, n = global_mean(fit)
-    model = Baseline(mu=mu, n=n, lam=lam)
+    mu, n, spread = mean_and_spread(fit)
+    model = Baseline(mu=mu, n=n, lam=lam, spread=spread)
     if "movie" in effects:
         model.movies = movie_effects(fit, mu, lam)
     if "user" in effects:
-        model.users = user_effects(fit, model.movies, mu, lam)
+        model.users = user_effects(fit, model.movies, mu, spread, lam)
     return model
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import half_star
-from starlens.operators.latest import latest_per_key, nulls_oldest
+from starlens.operators.latest import latest_per_key
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -36,7 +36,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(
         valid,
         keys=["user_id", "movie_id"],
-        order=[*nulls_oldest("rated_at"), F.col("rating")],
+        order=[F.col("rated_at"), F.col("rating")],
         payload=["rating", "rated_at"],
     )
 
