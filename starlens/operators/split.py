@@ -138,7 +138,7 @@ def label_holdout(
     held = (
         labelled.filter(F.col("held"))
         .join(users, user, "left")
-        .join(items, item, "left")
+        .join(items.hint("shuffle_hash"), item, "left")  # does not sort the rows of a popular item
         .fillna(False, subset=["user_seen", "movie_seen"])
     )
     if stage is not None:

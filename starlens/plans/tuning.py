@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import lambda_grid
-from starlens.plans.model import global_mean, movie_stats
+from starlens.plans.model import mean_and_spread, movie_stats
 
 GRID = lambda_grid()
 
@@ -56,20 +56,21 @@ def grid_predictions(
     movie_user_lambdas: Sequence[float] = (),
 ) -> Predictions:
     """What the baselines fitted on ``fit`` predict for ``score``, from sums that all penalties share."""
-    mu, n_fit = global_mean(fit)
+    mu, n_fit, spread = mean_and_spread(fit)
     mu_c = F.lit(mu).cast("double")
     stats = movie_stats(fit.select("movie_id", "rating")).select(
         "movie_id", "n_i", (F.col("t_i") - F.col("n_i") * mu_c).alias("s_i"))
     x = score.select("user_id", "movie_id", "rating")
     if movie_lambdas or movie_user_lambdas:
-        x = x.join(stats, "movie_id", "left")
+        x = spread.join(x, stats, "movie_id", "user_id", "left")
     if movie_user_lambdas:
-        fit_j = fit.select("user_id", "movie_id", "rating").join(stats, "movie_id")
-        per_user = fit_j.groupBy("user_id").agg(
+        fit_j = spread.join(fit.select("user_id", "movie_id", "rating"), stats, "movie_id", "user_id").drop("movie_id")
+        # Ratings move to their user one by one: they are narrower than partial sums for every penalty.
+        per_user = spread.by(fit_j, "user_id").groupBy("user_id").agg(
             F.count("*").alias("n_u"),
             *[F.sum(F.col("rating") - mu_c - F.col("s_i") / (F.col("n_i") + F.lit(l))).alias(f"u_{_lam(l)}")
               for l in movie_user_lambdas])
-        x = x.join(per_user, "user_id", "left")
+        x = spread.join(x, per_user, "user_id", how="left")
 
     def b_i(l: float) -> Column:
         return F.col("s_i") / (F.col("n_i") + F.lit(float(l)))
