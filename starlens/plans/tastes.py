@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.spread import Spread
 from starlens.plans import inputs
 from starlens.plans.deliveries import delivery_holdout
 from starlens.plans.model import fit_baseline
@@ -16,10 +17,13 @@ def genre_list(genres: str | Column) -> Column:
     return F.array_distinct(F.filter(F.split(genres, r"\|"), lambda g: g != ""))
 
 
-def genre_tastes(residuals: DataFrame, movies: DataFrame, lam: float) -> DataFrame:
+def genre_tastes(residuals: DataFrame, movies: DataFrame, lam: float, spread: Spread) -> DataFrame:
     """(user_id, genre, taste, n): a user's mean ``residual`` over a genre's movies, shrunk by ``lam``."""
-    genres = movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
-    return residuals.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+    rated = spread.join(residuals, movies.select("movie_id", "genres"), "movie_id", "user_id")
+    # A rating moves to its user once, and is copied for each genre only there.
+    theirs = spread.by(rated.select("user_id", "genres", "residual"), "user_id").select(
+        "user_id", F.explode(genre_list("genres")).alias("genre"), "residual")
+    return theirs.groupBy("user_id", "genre").agg(
         (F.sum("residual") / (F.count("*") + F.lit(lam))).alias("taste"), F.count("*").alias("n"))
 
 
@@ -45,7 +49,7 @@ def genre_taste_on_deliveries(spark: SparkSession, tables_dir: str, lam: float =
     model.movies = ws.stage(model.movies, "movie_effects")
     model.users = ws.stage(model.users, "user_effects")
     residuals = model.predict(clean).select("user_id", "movie_id", (F.col("rating") - F.col("pred")).alias("residual"))
-    tastes = publish(genre_tastes(residuals, movies, lam), out_dir, "genre_tastes")
+    tastes = publish(genre_tastes(residuals, movies, lam, model.spread), out_dir, "genre_tastes")
     scoring = delivery_holdout(clean, inputs.deliveries(spark, tables_dir)).filter("warm")
     scored = model.predict(scoring.select("user_id", "movie_id", "rating"), "baseline")
     found = publish(with_taste(scored, tastes, movies), out_dir, "taste_predictions")
