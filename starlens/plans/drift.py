@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.plans import inputs
+from starlens.plans.model import mean_and_spread
 from starlens.workspace import Workspace, publish, publishes
 
 LAST_SECOND = 253402300799  # of the year 9999
@@ -27,9 +28,11 @@ def yearly_effects(clean: DataFrame, ws: Workspace, lam: float = 3.0) -> DataFra
     rest = rows.join(F.broadcast(means.select("year", "mu")), "year").withColumn("r", F.col("rating") - F.col("mu"))
     shrunk = F.sum("r") / (F.count("*") + F.lit(lam))
     movies = ws.stage(rest.groupBy("year", "movie_id").agg(shrunk.alias("effect"), F.count("*").alias("n")), "movies")
-    users = (rest.join(movies.select("year", "movie_id", "effect"), ["year", "movie_id"])
-             .withColumn("r", F.col("r") - F.col("effect"))
-             .groupBy("year", "user_id").agg(shrunk.alias("effect"), F.count("*").alias("n")))
+    _, _, spread = mean_and_spread(clean)
+    left = (spread.join(rest.select("user_id", "movie_id", "year", "r"), movies.select("year", "movie_id", "effect"),
+                        "movie_id", "user_id", also=["year"])
+            .select("year", "user_id", (F.col("r") - F.col("effect")).alias("r")))
+    users = (spread.by(left, "user_id").groupBy("year", "user_id").agg(shrunk.alias("effect"), F.count("*").alias("n")))
     return (means.select("year", F.lit("mean").alias("effect_of"), F.lit(0).cast("bigint").alias("id"),
                          F.col("mu").alias("effect"), "n")
             .union(movies.select("year", F.lit("movie"), "movie_id", "effect", "n"))
