@@ -24,14 +24,20 @@ DELIVERY_COLUMNS = [
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    parts = F.split(F.col("line"), "::", -1)
-    return lines.select(
-        "*",
-        F.size(parts).alias("_n"),
-        whole_number(F.get(parts, 0)).alias("user_id"),
-        whole_number(F.get(parts, 1)).alias("movie_id"),
-        decimal_text(F.get(parts, 2)).alias("rating"),
-        whole_number(F.get(parts, 3)).alias("rated_at"),
+    """The lines with their number of fields and the typed fields.
+
+    ``inline`` makes the fields columns of their own, so each is computed once per line. A plain
+    ``select`` would be merged with the filters on it, which then split the line for every condition.
+    """
+    return lines.withColumn("_parts", F.split("line", "::", -1)).select(
+        *lines.columns,
+        F.inline(F.array(F.struct(
+            F.size("_parts").alias("_n"),
+            whole_number(F.get("_parts", F.lit(0))).alias("user_id"),
+            whole_number(F.get("_parts", F.lit(1))).alias("movie_id"),
+            decimal_text(F.get("_parts", F.lit(2))).alias("rating"),
+            whole_number(F.get("_parts", F.lit(3))).alias("rated_at"),
+        ))),
     )
 
 

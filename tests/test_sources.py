@@ -119,3 +119,10 @@ def test_clean_keeps_latest_then_highest(spark):
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
     got = sorted(tuple(r) for r in clean_ratings(df).collect())
     assert got == [(1, 1, 4.0, 10), (1, 2, 1.0, 0), (1, 3, 2.0, None)]
+
+
+def test_rating_lines_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "f", None, "1::2::3.5::4")], "line_id bigint, file_name string, received_at timestamp, line string")
+    for part in parse_rating_lines(lines):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("split(line") == 1
