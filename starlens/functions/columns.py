@@ -32,19 +32,17 @@ def whole_number(c: ColumnOrName) -> Column:
 
     Anything else (signs, decimals, words, empty text, values past the BIGINT
     range) gives NULL. The checks are character translations, not regular
-    expressions.
+    expressions. The cast ignores white space around a number and makes NULL of empty text.
     """
-    s = strip_ws(c)
-    return F.when((F.length(s) > 0) & (_non_digits(s) == ""), s.try_cast("bigint"))
+    return F.when(_non_digits(strip_ws(c)) == "", _col(c).try_cast("bigint"))
 
 
 def decimal_text(c: ColumnOrName) -> Column:
     """Text of digits with an optional '.' and digits, as DOUBLE, else NULL."""
     s = strip_ws(c)
     rest = _non_digits(s)
-    shape = (F.length(s) > 0) & (
-        (rest == "") | ((rest == ".") & ~s.startswith(".") & ~s.endswith(".")))
-    return F.when(shape, s.try_cast("double"))
+    shape = (rest == "") | ((rest == ".") & ~s.startswith(".") & ~s.endswith("."))
+    return F.when(shape, _col(c).try_cast("double"))
 
 
 def half_star(c: ColumnOrName) -> Column:
