@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starlens.jobs import all_jobs
 from starlens.plans import inputs
 from starlens.plans.explore import ratings_of_user_range
+from starlens.plans.similar import most_similar
 from starlens.plans.tuning import GRID, grid_errors, lambda_curve
+from starlens.workspace import Workspace
 
 
 def physical(df) -> str:
@@ -50,3 +54,9 @@ def test_errors_of_all_models_run_as_generated_code(spark, sf001):
     final = physical(errors).split("== Initial Plan ==")[0]
     aggregates = [line for line in final.splitlines() if "HashAggregate" in line]
     assert aggregates and all("*(" in line for line in aggregates)
+
+
+def test_pairs_that_cannot_be_similar_do_not_move_to_their_movies(spark, sf001):
+    found = most_similar(inputs.clean(spark, sf001), Workspace(spark))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*dot#\d+ > 0\.0.*\n[^\n]*Aggregate \[a#", plan)
